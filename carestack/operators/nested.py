@@ -29,15 +29,23 @@ def explode_resources(raw: DataFrame) -> DataFrame:
         "content_md5",
         F.posexplode(fx.varray("bundle", "$.entry")).alias("position", "entry"),
     )
-    resource = fx.vsub("entry", "$.resource")
-    return exploded.select(
+    # The resource is extracted in its own projection so that the lookups of
+    # its type and id below read it instead of extracting it again.
+    with_resource = exploded.select(
         "file_key",
         "loaded_at",
         "content_md5",
         F.col("position").cast("int").alias("position"),
-        fx.vstring_strict(resource, "$.resourceType").alias("resource_type"),
-        fx.vstring_strict(resource, "$.id").alias("resource_id"),
-        resource.alias("resource"),
+        fx.vsub("entry", "$.resource").alias("resource"),
+    )
+    return with_resource.select(
+        "file_key",
+        "loaded_at",
+        "content_md5",
+        "position",
+        fx.vstring_strict("resource", "$.resourceType").alias("resource_type"),
+        fx.vstring_strict("resource", "$.id").alias("resource_id"),
+        "resource",
     )
 
 
@@ -51,10 +59,10 @@ def resources_of(res: DataFrame, *types: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # References at any depth
 
-# Resources nest objects a handful of levels deep; the walk below expands one
+# FHIR resources nest about eight levels deep; the walk below expands one
 # level per step and fails loudly (it never truncates) if a document is
 # deeper than this.
-MAX_REFERENCE_DEPTH = 48
+MAX_REFERENCE_DEPTH = 16
 
 
 def _children(node: Column, path: Column) -> Column:

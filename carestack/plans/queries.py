@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -271,10 +272,16 @@ def sync_schema(spark: SparkSession, data_dir: str, split: dt.datetime = DEFAULT
 
 
 class _Staged:
-    """Staging tables of one source folder, built lazily on first use."""
+    """Staging tables of one source folder, built lazily on first use.
+
+    Jobs that combine several staging tables read the bundle entries once:
+    the entries are persisted (memory, spilling to disk) on first use and
+    every staging table of the job reads them from there. A lost executor
+    only means its cached blocks are recomputed from the source.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.res = _res_for_staging(spark, data_dir)
+        self.res = _res_for_staging(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
         self._built: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carestack.functions.fhir import is_object, varray, vget
+from carestack.functions.fhir import varray, vget
 
 FHIR_BUNDLES_SCHEMA = T.StructType(
     [
@@ -42,9 +42,22 @@ RAW_COLUMNS = [
 ]
 
 
-def read_fhir_bundles(spark: SparkSession, path: str) -> DataFrame:
-    """The landing table of bundle file rows, read with its declared schema."""
-    return spark.read.schema(FHIR_BUNDLES_SCHEMA).parquet(path)
+def read_fhir_bundles(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """The landing table of bundle file rows, read with its declared schema.
+
+    Parsing is CPU-heavy and a Parquet row group cannot be split, so a table
+    stored in fewer files than the cluster has cores would be parsed by a
+    few tasks. With ``spread`` such a table is hash-partitioned on
+    (file_key, loaded_at) over all cores before any parsing; that partitioning
+    also serves the removal of exact repeats, which groups on a superset of
+    those columns, so it replaces that shuffle rather than adding one. A
+    table of many files (the normal case at scale) is read as it is.
+    """
+    df = spark.read.schema(FHIR_BUNDLES_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and len(df.inputFiles()) < cores:
+        df = df.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), "file_key", "loaded_at")
+    return df
 
 
 def _wrapped(text: Column) -> Column:
@@ -53,13 +66,17 @@ def _wrapped(text: Column) -> Column:
 
 def parse_bundle_text(text: Column) -> Column:
     """Variant of ``text`` when it is one JSON object without repeated keys,
-    else NULL."""
-    wrapped = F.try_parse_json(_wrapped(text))
-    doc = F.try_variant_get(wrapped, "$[0]", "variant")
+    else NULL. For use on single values; table jobs use ``parse_bundles``,
+    which evaluates the parse once per row."""
+    return _checked(F.try_parse_json(_wrapped(text)))
+
+
+def _checked(wrapped: Column) -> Column:
     single = (F.try_variant_get(wrapped, "$[1]", "int") == F.lit(0)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
-    return F.when(single & is_object(doc), doc)
+    root_is_object = F.try_variant_get(wrapped, "$[0]", "struct<__probe:string>").isNotNull()
+    return F.when(single & root_is_object, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def malformed_reason(text: Column) -> Column:
@@ -82,15 +99,27 @@ def malformed_reason(text: Column) -> Column:
 def parse_bundles(rows: DataFrame) -> DataFrame:
     """Every landing row with ``content_md5`` and ``bundle`` (NULL when the
     text does not parse). Exact repeats are kept; see ``ingest_raw_bundles``."""
-    return rows.select(
+    # The parse is its own projection: the optimizer does not inline an
+    # expensive expression that the next projection references several
+    # times, so each text is parsed exactly once.
+    wrapped = rows.select(
         "file_key",
         "loaded_at",
         "s3_last_modified",
         F.md5(F.col("bundle_data")).alias("content_md5"),
-        parse_bundle_text(F.col("bundle_data")).alias("bundle"),
+        F.try_parse_json(_wrapped(F.col("bundle_data"))).alias("_wrapped"),
         F.octet_length("bundle_data").cast("bigint").alias("n_bytes"),
         "bundle_data",
     )
+    return wrapped.select(
+        "file_key",
+        "loaded_at",
+        "s3_last_modified",
+        "content_md5",
+        _checked(F.col("_wrapped")).alias("bundle"),
+        "n_bytes",
+        "bundle_data",
+    )
 
 
 def with_bundle_facts(parsed: DataFrame) -> DataFrame:
@@ -110,14 +139,16 @@ def with_bundle_facts(parsed: DataFrame) -> DataFrame:
 
 
 def good_bundles(rows: DataFrame) -> DataFrame:
-    """Parsed rows only, exact repeats still present.
+    """Parsed rows, exact repeats still present.
 
     Jobs that keep one copy per resource id collapse repeats on their own (the
     repeats are identical), so they can skip the shuffle that
     ``ingest_raw_bundles`` spends on removing them.
     """
-    parsed = parse_bundles(rows).drop("bundle_data").where(F.col("bundle").isNotNull())
-    return with_bundle_facts(parsed)
+    # Rows that do not parse keep a NULL bundle and yield no entries
+    # downstream; filtering them here would make the optimizer evaluate the
+    # parse once more inside the filter.
+    return with_bundle_facts(parse_bundles(rows).drop("bundle_data"))
 
 
 def ingest_raw_bundles(rows: DataFrame) -> DataFrame:
@@ -133,21 +164,28 @@ def ingest_raw_bundles(rows: DataFrame) -> DataFrame:
 
 def ingest_raw_bundles_with_size(rows: DataFrame) -> DataFrame:
     """``ingest_raw_bundles`` plus ``n_bytes``, the UTF-8 size of the text."""
-    parsed = parse_bundles(rows).drop("bundle_data").where(F.col("bundle").isNotNull())
-    return with_bundle_facts(parsed.dropDuplicates(ROW_KEY))
+    # Filtering after the deduplicating aggregate keeps the filter from being
+    # pushed onto the parse itself.
+    parsed = parse_bundles(rows).drop("bundle_data").dropDuplicates(ROW_KEY)
+    return with_bundle_facts(parsed.where(F.col("bundle").isNotNull()))
 
 
 def quarantine_malformed_bundles(rows: DataFrame) -> DataFrame:
     """Rows whose text does not parse, once per distinct (file_key,
-    loaded_at, text), with the reason and the text length."""
-    bad = parse_bundles(rows).where(F.col("bundle").isNull())
-    return (
-        bad.select(
-            "file_key",
-            "loaded_at",
-            "content_md5",
-            F.char_length("bundle_data").cast("bigint").alias("n_chars"),
-            malformed_reason(F.col("bundle_data")).alias("reason"),
-        )
-        .dropDuplicates(ROW_KEY)
+    loaded_at, text), with the reason and the text length.
+
+    The reason is computed only for rows that failed, and the filter sits
+    after the deduplicating aggregate so that it is not pushed onto the
+    parse (which would then run once more inside the filter).
+    """
+    parsed = parse_bundles(rows)
+    bad = F.col("bundle").isNull()
+    flagged = parsed.select(
+        "file_key",
+        "loaded_at",
+        "content_md5",
+        bad.alias("_bad"),
+        F.when(bad, F.char_length("bundle_data").cast("bigint")).alias("n_chars"),
+        F.when(bad, malformed_reason(F.col("bundle_data"))).alias("reason"),
     )
+    return flagged.dropDuplicates(ROW_KEY).where(F.col("_bad")).drop("_bad")
