@@ -84,8 +84,9 @@ def dedupe_delta(delta: DataFrame, key: str = "id") -> DataFrame:
     Staging rows carry only ``loaded_at`` of the copy; the remaining columns
     (as text) break ties so the pick is deterministic.
     """
+    first = [F.col("loaded_at")] if "loaded_at" in delta.columns else []
     others = [c for c in delta.columns if c not in (key, "loaded_at")]
-    order = F.struct(F.col("loaded_at"), *[F.col(c).cast("string") for c in others])
+    order = F.struct(*first, *[F.col(c).cast("string") for c in others])
     return latest_by_key(delta, key, order)
 
 
