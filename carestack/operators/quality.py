@@ -223,3 +223,26 @@ STAR_LINKS = [
     ("fct_observations", "patient_id", "dim_patients", "patient_id"),
     ("fct_observations", "encounter_id", "fct_encounters", "encounter_id"),
 ]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the source tables) stating
+# what the monitoring jobs return with their default parameters.
+
+RUN_SUMMARY_SQL = """
+SELECT run_id, generated_at, command, len(results) AS total,
+       len(list_filter(results, lambda r: r.status = 'success')) AS successful,
+       len(list_filter(results, lambda r: r.status = 'error')) AS failed,
+       len(list_filter(results, lambda r: r.status = 'skipped')) AS skipped,
+       list_transform(list_filter(results, lambda r: r.status = 'error'), lambda r: r.unique_id) AS failed_models,
+       list_transform(list_filter(results, lambda r: r.status = 'error'),
+                      lambda r: coalesce(r.message, 'No error message')) AS failed_messages
+FROM transform_runs
+"""
+
+DATA_FRESHNESS_SQL = """
+SELECT max(loaded_at) AS latest_loaded_at,
+       epoch(TIMESTAMPTZ '2026-07-01 00:00:00+00' - max(loaded_at)) / 60.0 AS age_minutes,
+       count(*) AS raw_rows, count(DISTINCT file_key) AS distinct_files
+FROM fhir_bundles
+"""

@@ -231,3 +231,100 @@ def load_batches(rows: DataFrame) -> DataFrame:
         F.col("loaded_at").alias("load_timestamp"),
         (F.col("load_id") > total - 5).alias("latest_five"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the source tables) stating
+# what the jobs above return with their default parameters. Used by tests.
+
+_FOLDER_RE = "'^raw/patients/([^/]+)/([^/]+)$'"
+
+FILE_CATALOG_SQL = f"""
+WITH o AS (
+  SELECT path,
+         regexp_extract(path, {_FOLDER_RE}, 1) AS folder,
+         regexp_extract(path, {_FOLDER_RE}, 2) AS file_name
+  FROM landing_files),
+f AS (SELECT * FROM o WHERE folder <> ''),
+c AS (SELECT folder, count(*) FILTER (WHERE ends_with(file_name, '.json')) AS n FROM f GROUP BY folder),
+k AS (
+  SELECT f.*,
+         CASE WHEN NOT ends_with(file_name, '.json') THEN 'other'
+              WHEN starts_with(file_name, 'hospitalInformation') THEN 'hospital'
+              WHEN starts_with(file_name, 'practitionerInformation') THEN 'practitioner'
+              ELSE 'patient' END AS kind,
+         regexp_replace(file_name, '\\.json$', '') AS stem,
+         string_split(regexp_replace(file_name, '\\.json$', ''), '_') AS parts
+  FROM f),
+n AS (
+  SELECT k.*,
+         CASE WHEN kind = 'patient' THEN
+              CASE WHEN len(parts) >= 3 THEN array_to_string(parts[3:], '_') ELSE stem END END AS patient_id,
+         CASE WHEN kind = 'patient' THEN
+              CASE WHEN len(parts) >= 3 THEN parts[1] || '_' || parts[2] ELSE 'unknown' END END AS patient_name
+  FROM k)
+SELECT path, n.folder, file_name, kind, patient_id, patient_name,
+       patient_id || '_' || patient_name AS expected_folder,
+       c.n AS folder_json_files, c.n = 3 AS folder_complete
+FROM n JOIN c ON n.folder = c.folder
+"""
+
+PENDING_LOADS_SQL = """
+WITH cand AS (
+  SELECT path, size_bytes, modified_at FROM landing_files
+  WHERE ends_with(path, '.json')
+    AND path NOT IN (SELECT file_key FROM fhir_bundles WHERE file_key IS NOT NULL))
+SELECT path, size_bytes, modified_at,
+       row_number() OVER (ORDER BY modified_at, path) AS queue_rank,
+       row_number() OVER (ORDER BY modified_at, path) <= 100 AS in_next_batch,
+       count(*) OVER () AS backlog
+FROM cand
+"""
+
+LOAD_BATCHES_SQL = """
+WITH b AS (
+  SELECT loaded_at, max(file_key) AS last_processed_key, max(s3_last_modified) AS last_processed_time,
+         count(DISTINCT file_key) AS files_processed
+  FROM fhir_bundles GROUP BY loaded_at)
+SELECT row_number() OVER (ORDER BY loaded_at) AS load_id, last_processed_key, last_processed_time,
+       files_processed, loaded_at AS load_timestamp,
+       row_number() OVER (ORDER BY loaded_at DESC) <= 5 AS latest_five
+FROM b
+"""
+
+RETENTION_PLAN_SQL = f"""
+WITH f AS (
+  SELECT regexp_extract(path, {_FOLDER_RE}, 1) AS folder,
+         regexp_extract(path, {_FOLDER_RE}, 2) AS name, modified_at
+  FROM landing_files),
+j AS (
+  SELECT folder, count(*) AS json_files, min(modified_at) AS oldest_modified_at
+  FROM f WHERE folder <> '' AND ends_with(name, '.json') GROUP BY folder)
+SELECT folder, json_files, oldest_modified_at,
+       epoch(TIMESTAMPTZ '2026-07-01 00:00:00+00' - oldest_modified_at) / 3600.0 AS oldest_age_hours
+FROM j WHERE oldest_modified_at < TIMESTAMPTZ '2026-06-30 00:00:00+00'
+"""
+
+UPLOAD_RECONCILIATION_SQL = f"""
+WITH f AS (
+  SELECT regexp_extract(path, {_FOLDER_RE}, 1) AS folder,
+         regexp_extract(path, {_FOLDER_RE}, 2) AS name
+  FROM landing_files),
+files AS (
+  SELECT folder, count(*) FILTER (WHERE ends_with(name, '.json')) AS json_files
+  FROM f WHERE folder <> '' GROUP BY folder),
+m AS (
+  SELECT folder, s3_bucket,
+         CASE WHEN regexp_matches(uploaded_at,
+                '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?(Z|[+-]\\d{{2}}:?\\d{{2}})?$')
+              THEN TRY_CAST(replace(regexp_replace(uploaded_at, '(Z|[+-]\\d{{2}}:?\\d{{2}})$', ''), 'T', ' ') AS TIMESTAMP)
+         END AS t
+  FROM upload_markers),
+marks AS (
+  SELECT folder, count(*) AS markers, max(t) AS last_uploaded_at,
+         bool_or(t IS NOT NULL AND coalesce(s3_bucket, '') <> '') AS marker_ok
+  FROM m GROUP BY folder)
+SELECT coalesce(files.folder, marks.folder) AS folder, coalesce(json_files, 0) AS json_files,
+       coalesce(markers, 0) AS markers, last_uploaded_at, coalesce(marker_ok, false) AS marker_ok
+FROM files FULL OUTER JOIN marks ON files.folder = marks.folder
+"""
