@@ -94,7 +94,7 @@ def merge_upsert(target: DataFrame, delta: DataFrame, key: str = "id") -> DataFr
     """Target rows whose key is not in the delta, plus the delta's latest
     row per key. Nothing is deleted, and replaying a delta changes nothing."""
     latest = dedupe_delta(delta, key)
-    kept = target.join(latest.select(key), on=key, how="left_anti")
+    kept = target.join(latest.select(key), on=key, how="left_anti").select(*target.columns)
     return kept.unionByName(latest.select(*target.columns))
 
 
