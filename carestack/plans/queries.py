@@ -280,8 +280,10 @@ class _Staged:
     only means its cached blocks are recomputed from the source.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.res = _res_for_staging(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, spark: SparkSession, data_dir: str, persist: bool = True):
+        self.res = _res_for_staging(spark, data_dir)
+        if persist:
+            self.res = self.res.persist(StorageLevel.MEMORY_AND_DISK)
         self._built: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -425,7 +427,9 @@ def encounter_volume_from_bundles(spark: SparkSession, data_dir: str) -> DataFra
     class directly and dropping encounters without one; the plan does that
     and skips a second pass over the encounters.
     """
-    s = _Staged(spark, data_dir)
+    # Two staging tables only: a lazy plan that reads the bundles twice is
+    # cheaper than persisting every entry, and writes nothing.
+    s = _Staged(spark, data_dir, persist=False)
     fact = _encounter_fact(s).where(F.col("encounter_class").isNotNull())
     code = F.col("encounter_class")
     name = None
