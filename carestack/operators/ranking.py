@@ -3,8 +3,10 @@
 ``row_number()`` over a window with no partitioning moves every row into one
 task. ``global_rank`` instead range-partitions the rows on the ordering, ranks
 inside each partition, and adds the number of rows in all earlier partitions.
-The offsets table has one row per partition, so broadcasting it is bounded by
-the partition count, not by the data.
+The ranged rows are written once with their partition number. Range boundaries
+come from a sample, so a plan that partitioned twice could rank by one set of
+boundaries and count by another. The offsets table has one row per partition,
+so broadcasting it is bounded by the partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -12,14 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestack.session import scratch_dir
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """``df`` with a 1-based ``name`` column ranking rows by ``order``; the
     ordering must be unique for the rank to be deterministic."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_dir(spark, "ranked")
+    df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),

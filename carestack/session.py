@@ -48,10 +48,13 @@ def local_session(app: str = "carestack", cores: int | str = "*", shuffle_partit
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; a fresh local folder is set
-    only when the session has none (single-machine runs and tests)."""
+    """The session's ``spark.checkpoint.dir``. Where it is unset, a fresh local
+    folder is set, but only on a single machine: on a cluster, executors could
+    not read what the driver's own folder holds."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="carestack-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)
