@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestack.llm import exact_dedup, mixing, quality_rules
-from carestack.llm.tables import whole_text
+from carestack.llm import bpe, exact_dedup, mixing, quality_rules
+from carestack.llm.tables import tokenizer_json
 
 # Weights of the sources in order of their names, and the most epochs of one.
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +38,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     rows = exact_dedup.with_groups(docs, exact_dedup.copy_groups(docs), F.struct("doc_id"))
     return rows.select("doc.doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("key")).alias("text_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The BPE encoding of every document and what it decodes to, as digests."""
+    rows = bpe.encoded(documents(spark, folder), tokenizer_json(WORD_VOCABULARY), F.struct("doc_id"))
+    return rows.select("doc.doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +27,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def whole_text(column: str | Column) -> Column:
     """The text as a string; null counts as empty."""
     return F.coalesce((F.col(column) if isinstance(column, str) else column).cast("string"), F.lit(""))
+
+
+def tokenizer_json(name: str, folder: str | None = None) -> str:
+    """A vocabulary file's text, read where the job starts and sent along with
+    it, so executors need no copy. ``folder`` defaults to TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
