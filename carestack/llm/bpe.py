@@ -40,7 +40,7 @@ from carestack.llm.tables import whole_text
 WORD_END = "</w>"
 # One character for the word end inside the encoder; it isn't a byte character.
 END = "￿"
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 NEVER = 1 << 60
 
 

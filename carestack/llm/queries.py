@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestack.llm import bpe, exact_dedup, mixing, quality_rules
+from carestack.llm import bpe, exact_dedup, html_text, licenses, mixing, quality_model, quality_rules
 from carestack.llm.tables import tokenizer_json
 
 # Weights of the sources in order of their names, and the most epochs of one.
@@ -44,3 +44,32 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The BPE encoding of every document and what it decodes to, as digests."""
     rows = bpe.encoded(documents(spark, folder), tokenizer_json(WORD_VOCABULARY), F.struct("doc_id"))
     return rows.select("doc.doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    rows = licenses.scanned(documents(spark, folder), F.struct("doc_id"))
+    base = F.array_sort(F.array_distinct("named.label"))
+    return rows.select(
+        "doc.doc_id", "n_words", F.size("named").cast("bigint").alias("n_base"),
+        F.array_min("named.start").alias("first_word"), F.array_max("named.start").alias("last_word"),
+        F.array_join(base, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, F.col("spans.label"))), ",").alias("labels"), "score", "spans",
+    )
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    rows = html_text.main_text(pages, F.struct("page_id", "url"))
+    return rows.select("doc.page_id", "doc.url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned quality score of every document. A fifth of the labels, by a
+    checksum of the id, is held out to measure it."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality_model.trained(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out), "n_chars")
+    rows = quality_model.scored(docs, model, "n_chars")
+    return rows.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
