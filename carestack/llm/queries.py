@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestack.llm import bpe, exact_dedup, html_text, licenses, mixing, quality_model, quality_rules
+from carestack.llm import bpe, exact_dedup, html_text, licenses, mixing, near_dedup, quality_model, quality_rules
 from carestack.llm.tables import tokenizer_json
 
 # Weights of the sources in order of their names, and the most epochs of one.
@@ -73,3 +73,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model.trained(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out), "n_chars")
     rows = quality_model.scored(docs, model, "n_chars")
     return rows.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near duplicates."""
+    classes = near_dedup.near_classes(documents(spark, folder))
+    return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))

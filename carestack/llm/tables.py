@@ -33,3 +33,13 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
     """A vocabulary file's text, read where the job starts and sent along with
     it, so executors need no copy. ``folder`` defaults to TOKENIZER_DIR."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+# Keys that a scan may be sent, rather than moving its rows to them.
+MAX_SENT_KEYS = 1_000_000
+
+
+def sent_if_few(df: DataFrame, keys: DataFrame, on: str | list[str], how: str = "left_semi") -> DataFrame:
+    """``df`` filtered by a stored table of short ``keys``. Up to
+    MAX_SENT_KEYS are sent to where the rows lie; more are joined by shuffle."""
+    return df.join(F.broadcast(keys) if keys.count() <= MAX_SENT_KEYS else keys, on, how)
