@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestack.llm import bpe, exact_dedup, html_text, licenses, mixing, near_dedup, quality_model, quality_rules
+from carestack.llm import bpe, exact_dedup, html_text, licenses, mixing, near_dedup, quality_model, quality_rules, repeated_spans
 from carestack.llm.tables import tokenizer_json
 
 # Weights of the sources in order of their names, and the most epochs of one.
@@ -79,3 +79,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near duplicates."""
     classes = near_dedup.near_classes(documents(spark, folder))
     return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    rows = repeated_spans.without_repeats(documents(spark, folder), F.struct("doc_id"))
+    return rows.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
