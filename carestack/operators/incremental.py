@@ -72,10 +72,17 @@ def incremental_filter(raw: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def new_rows(raw: DataFrame, target: DataFrame) -> DataFrame:
-    """All columns of the raw rows newer than the target's high-water mark."""
-    mark = high_water_mark(target)
-    return raw.where(F.col("loaded_at") > F.lit(mark))
+def new_rows(raw: DataFrame, target: DataFrame, inclusive: bool = False) -> DataFrame:
+    """All columns of the raw rows newer than the target's high-water mark;
+    with ``inclusive`` also those loaded at that very time."""
+    mark = F.lit(high_water_mark(target))
+    return raw.where(F.col("loaded_at") >= mark if inclusive else F.col("loaded_at") > mark)
+
+
+def not_merged_yet(delta: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """The rows of ``delta`` whose key and load time aren't in ``target``."""
+    there = target.select(F.col(key).alias("_key"), F.col("loaded_at").alias("_at")).distinct()
+    return delta.join(there, delta[key].eqNullSafe(F.col("_key")) & (delta["loaded_at"] == F.col("_at")), "left_anti")
 
 
 def dedupe_delta(delta: DataFrame, key: str = "id") -> DataFrame:

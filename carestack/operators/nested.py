@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestack.functions import fhir as fx
+from carestack.session import scratch_dir
 
 ENTRY_KEY = ["file_key", "loaded_at", "content_md5", "position"]
 
@@ -59,10 +60,9 @@ def resources_of(res: DataFrame, *types: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # References at any depth
 
-# FHIR resources nest about eight levels deep; the walk below expands one
-# level per step and fails loudly (it never truncates) if a document is
-# deeper than this.
-MAX_REFERENCE_DEPTH = 16
+# Levels that one pass walks down. FHIR resources nest about eight levels
+# deep; what is deeper is carried into further passes.
+LEVELS_PER_PASS = 10
 
 
 def _children(node: Column, path: Column) -> Column:
@@ -90,15 +90,24 @@ def _children(node: Column, path: Column) -> Column:
     return F.coalesce(members, elements, F.array().cast("array<struct<path:string,node:variant,reference:string>>"))
 
 
-def resolve_references(res: DataFrame, max_depth: int = MAX_REFERENCE_DEPTH) -> DataFrame:
-    """Every object inside every resource that has a string ``reference``
-    member, with its location and the id it points to.
+def _walked(state: DataFrame, keys: list[str], levels: int) -> DataFrame:
+    """``state`` with every container replaced by its members, ``levels`` times
+    over. Found references pass through unchanged, so it is one chain of
+    generators and one pass over the data."""
+    for _ in range(levels):
+        found = F.array(F.struct(F.col("path"), F.lit(None).cast("variant").alias("node"), F.col("reference")))
+        step = F.when(F.col("reference").isNotNull(), found).otherwise(_children(F.col("node"), F.col("path")))
+        state = state.select(*keys, F.explode(step).alias("c")).select(*keys, "c.path", "c.node", "c.reference")
+    return state
+
 
-    The resource tree is walked breadth-first inside one chain of generators:
-    each step replaces a container by its children, and a found reference
-    passes through the later steps unchanged, so there is one pass over the
-    data and no union of partial results. A reference member's parent object
-    is reported, so ``path`` is the location of that object (``$.subject``).
+def resolve_references(res: DataFrame, levels: int = LEVELS_PER_PASS) -> DataFrame:
+    """Every object inside every resource, at any depth, that has a string
+    ``reference`` member, with its location and the id it points to.
+
+    A pass walks ``levels`` levels down and stores the references it found and
+    the containers it didn't finish. As long as there are any, the next pass
+    goes on from those alone.
     """
     keys = ["file_key", "loaded_at", "content_md5", "position", "resource_type", "resource_id"]
     state = res.where(F.col("resource").isNotNull()).select(
@@ -107,27 +116,22 @@ def resolve_references(res: DataFrame, max_depth: int = MAX_REFERENCE_DEPTH) ->
         F.col("resource").alias("node"),
         F.lit(None).cast("string").alias("reference"),
     )
-    for _ in range(max_depth):
-        found = F.array(
-            F.struct(F.col("path"), F.lit(None).cast("variant").alias("node"), F.col("reference"))
-        )
-        step = F.when(F.col("reference").isNotNull(), found).otherwise(_children(F.col("node"), F.col("path")))
-        state = state.select(*keys, F.explode(step).alias("c")).select(
-            *keys,
-            F.col("c.path").alias("path"),
-            F.col("c.node").alias("node"),
-            F.col("c.reference").alias("reference"),
-        )
-    leftover = F.try_variant_get(F.col("node"), "$", "struct<__probe:string>").isNotNull() | F.try_variant_get(
-        F.col("node"), "$", "array<variant>"
+    container = F.try_variant_get("node", "$", "struct<__probe:string>").isNotNull() | F.try_variant_get(
+        "node", "$", "array<variant>"
     ).isNotNull()
-    checked = state.where(
-        F.col("reference").isNotNull()
-        | F.when(leftover, F.raise_error(F.lit(f"resource nested deeper than {max_depth} levels"))).isNotNull()
-    )
+    spark, found = res.sparkSession, None
+    while True:
+        path = scratch_dir(spark, "references")
+        _walked(state, keys, levels).where(F.col("reference").isNotNull() | container).write.parquet(path)
+        walked = spark.read.parquet(path)
+        done = walked.where(F.col("reference").isNotNull()).drop("node")
+        found = done if found is None else found.unionByName(done)
+        state = walked.where(F.col("reference").isNull())
+        if state.isEmpty():
+            break
     ref = F.col("reference")
     # Member paths end in '.reference'; report the object that holds it.
-    return checked.select(
+    return found.select(
         *keys,
         F.regexp_replace(F.col("path"), r"\.reference$", "").alias("path"),
         ref.alias("reference"),
@@ -344,11 +348,11 @@ def patient_demographics(res: DataFrame) -> DataFrame:
         first_id("SS").alias("ssn"),
         first_id("DL").alias("drivers_license"),
         first_id("PPN").alias("passport"),
-        fx.vget(r, "$.name[0].prefix[0]").alias("name_prefix"),
+        fx.vget(r, "$.name[0].prefix[0]").alias("prefix"),
         fx.vget(r, "$.name[0].given[0]").alias("first_name"),
         fx.vget(r, "$.name[0].given[1]").alias("middle_name"),
         fx.vget(r, "$.name[0].family").alias("last_name"),
-        fx.vget(r, "$.name[0].suffix[0]").alias("name_suffix"),
+        fx.vget(r, "$.name[0].suffix[0]").alias("suffix"),
         first_ext(fx.MAIDEN_NAME_URL, "$.valueString").alias("maiden_name"),
         fx.vget(r, "$.maritalStatus.coding[0].code").alias("marital_status"),
         first_nested(fx.RACE_URL).alias("race"),
@@ -360,5 +364,4 @@ def patient_demographics(res: DataFrame) -> DataFrame:
         fx.vget(r, "$.address[0].postalCode").alias("zip"),
         first_geo("latitude").alias("latitude"),
         first_geo("longitude").alias("longitude"),
-        "loaded_at",
     )

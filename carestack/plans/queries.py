@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestack.operators import analytics, bundles, enrich, incremental, marts, nested, quality, staging
+from carestack.session import scratch_dir
 from carestack.sources import landing, raw
 
 UTC = dt.timezone.utc
@@ -274,16 +274,18 @@ def sync_schema(spark: SparkSession, data_dir: str, split: dt.datetime = DEFAULT
 class _Staged:
     """Staging tables of one source folder, built lazily on first use.
 
-    Jobs that combine several staging tables read the bundle entries once:
-    the entries are persisted (memory, spilling to disk) on first use and
-    every staging table of the job reads them from there. A lost executor
-    only means its cached blocks are recomputed from the source.
+    Jobs that combine several staging tables parse the bundles once: the
+    entries are written to the shared checkpoint folder, partitioned by
+    resource type, and every staging table reads its own type. Each job writes
+    afresh, so it always sees the files that are there when it starts.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, persist: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, stored: bool = True):
         self.res = _res_for_staging(spark, data_dir)
-        if persist:
-            self.res = self.res.persist(StorageLevel.MEMORY_AND_DISK)
+        if stored:
+            path = scratch_dir(spark, "entries")
+            self.res.write.partitionBy("resource_type").parquet(path)
+            self.res = spark.read.schema(self.res.schema).parquet(path)
         self._built: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -429,7 +431,7 @@ def encounter_volume_from_bundles(spark: SparkSession, data_dir: str) -> DataFra
     """
     # Two staging tables only: a lazy plan that reads the bundles twice is
     # cheaper than persisting every entry, and writes nothing.
-    s = _Staged(spark, data_dir, persist=False)
+    s = _Staged(spark, data_dir, stored=False)
     fact = _encounter_fact(s).where(F.col("encounter_class").isNotNull())
     code = F.col("encounter_class")
     name = None

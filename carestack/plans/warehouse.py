@@ -5,7 +5,6 @@ Layout under a root folder (any Hadoop-compatible path)::
     raw/fhir_bundles       typed raw table (append-only, idempotent)
     raw/quarantine         malformed rows (append-only, idempotent)
     raw/resources          one row per entry, partitioned by resource_type
-    raw/load_ledger        one row per load batch (append-only)
     staging/<table>/v<n>   versions of each staging table
     intermediate/<table>   rebuilt each run
     marts/<table>          rebuilt each run
@@ -150,8 +149,7 @@ class Warehouse:
 
 def ingest(wh: Warehouse, rows: DataFrame) -> DataFrame:
     """Appends new distinct parsable rows to the raw table, new malformed
-    rows to the quarantine, their entries to the resource table and new load
-    batches to the ledger. Rows already present (by file key, load time and
+    rows to the quarantine and their entries to the resource table. Rows already present (by file key, load time and
     content hash) are skipped, so rerunning on the same input adds nothing.
     Returns the raw rows added by this call."""
     new_raw = raw.ingest_raw_bundles(rows)
@@ -165,38 +163,26 @@ def ingest(wh: Warehouse, rows: DataFrame) -> DataFrame:
     batch_dir = scratch_dir(wh.spark, "ingest-batch")
     new_raw.write.parquet(batch_dir)
     added = wh.spark.read.parquet(batch_dir)
-    added.write.mode("append").parquet(wh.path("raw", "fhir_bundles"))
-    new_bad.write.mode("append").parquet(wh.path("raw", "quarantine"))
-    nested.explode_resources(added).write.mode("append").partitionBy("resource_type").parquet(
+    # The raw table comes last: until a row stands there, it counts as new, so
+    # a run that broke off is made up for by the next one. Entries that the
+    # broken run did write are left alone.
+    missing = added
+    if wh.has("raw", "resources"):
+        span = added.agg(F.min("loaded_at").alias("a"), F.max("loaded_at").alias("b")).first()
+        there = wh.read("raw", "resources").where(F.col("loaded_at").between(F.lit(span["a"]), F.lit(span["b"])))
+        missing = added.join(there.select(*raw.ROW_KEY), raw.ROW_KEY, "left_anti")
+    nested.explode_resources(missing).write.mode("append").partitionBy("resource_type").parquet(
         wh.path("raw", "resources")
     )
-    append_ledger(wh, added)
+    new_bad.write.mode("append").parquet(wh.path("raw", "quarantine"))
+    added.write.mode("append").parquet(wh.path("raw", "fhir_bundles"))
     return added
 
 
-def append_ledger(wh: Warehouse, added: DataFrame) -> None:
-    """Appends ledger rows for load batches not yet in the ledger, numbered
-    after the existing ones; old rows are never rewritten."""
-    rows = added.select("file_key", "loaded_at", "s3_last_modified")
-    offset = 0
-    if wh.has("raw", "load_ledger"):
-        last = wh.read("raw", "load_ledger").agg(F.max("load_id").alias("m"), F.max("load_timestamp").alias("t")).first()
-        offset = last["m"] or 0
-        if last["t"] is not None:
-            # A batch already recorded keeps its row; rows of it that arrive
-            # later do not rewrite the ledger.
-            rows = rows.where(F.col("loaded_at") > F.lit(last["t"]))
-    batches = landing.load_batches(rows).withColumn("load_id", F.col("load_id") + F.lit(offset))
-    batches.drop("latest_five").write.mode("append").parquet(wh.path("raw", "load_ledger"))
-
-
 def read_ledger(wh: Warehouse) -> DataFrame:
-    """The ledger with the five latest batches flagged."""
-    ledger = wh.read("raw", "load_ledger")
-    top = ledger.agg(F.max("load_id").alias("_max"))
-    return ledger.crossJoin(F.broadcast(top)).select(
-        *ledger.columns, (F.col("load_id") > F.col("_max") - 5).alias("latest_five")
-    )
+    """One row per load batch, from the narrow columns of the raw table, so a
+    batch that arrived in several parts is counted whole."""
+    return landing.load_batches(wh.read("raw", "fhir_bundles").select("file_key", "loaded_at", "s3_last_modified"))
 
 
 # ---------------------------------------------------------------------------
@@ -218,8 +204,8 @@ def _merge_payers(current: DataFrame, delta: DataFrame) -> DataFrame:
 
 def refresh_staging(wh: Warehouse) -> DataFrame:
     """Incremental staging run. Merged tables read only resources loaded
-    after their latest ``loaded_at`` (a literal filter that reaches the
-    Parquet scan) and upsert them by id into a new version; the four rebuilt
+    from their latest ``loaded_at`` on (a literal filter that reaches the
+    Parquet scan), as a load batch may arrive in parts, and upsert them by id into a new version; the four rebuilt
     tables are recomputed from all resources. Returns (table_name, mode,
     rows_inserted, rows_updated) per table."""
     reports = []
@@ -234,8 +220,8 @@ def refresh_staging(wh: Warehouse) -> DataFrame:
                 counts = incremental.merge_counts(current, table, staging.STAGING_KEYS[name])
             wh.write_staging(table, name)
         else:
-            delta = build(incremental.new_rows(source, current))
             key = staging.STAGING_KEYS[name]
+            delta = incremental.not_merged_yet(build(incremental.new_rows(source, current, inclusive=True)), current, key)
             counts = incremental.merge_counts(current, delta, key)
             mode = "merge"
         c = counts.first()
@@ -330,8 +316,7 @@ def layer_row_counts(wh: Warehouse) -> DataFrame:
     for name in INTERMEDIATE_TABLES:
         tables.append(("intermediate", name, wh.read("intermediate", name)))
     for name in MART_TABLES:
-        if name != "dim_date":
-            tables.append(("marts", name, wh.read("marts", name)))
+        tables.append(("marts", name, wh.read("marts", name)))
     return quality.layer_row_counts(tables)
 
 

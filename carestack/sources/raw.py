@@ -45,17 +45,16 @@ RAW_COLUMNS = [
 def read_fhir_bundles(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """The landing table of bundle file rows, read with its declared schema.
 
-    Parsing is CPU-heavy and a Parquet row group cannot be split, so a table
-    stored in fewer files than the cluster has cores would be parsed by a
-    few tasks. With ``spread`` such a table is hash-partitioned on
-    (file_key, loaded_at) over all cores before any parsing; that partitioning
-    also serves the removal of exact repeats, which groups on a superset of
-    those columns, so it replaces that shuffle rather than adding one. A
-    table of many files (the normal case at scale) is read as it is.
+    Parsing is CPU-heavy and a Parquet row group cannot be split. With
+    ``spread`` the rows are hash-partitioned on (file_key, loaded_at) before
+    any parsing, so that a few large files keep all cores busy; that
+    partitioning also serves the removal of exact repeats, which groups on a
+    superset of those columns, so it replaces that shuffle rather than adding
+    one. A caller whose table has many files passes ``spread=False``.
     """
     df = spark.read.schema(FHIR_BUNDLES_SCHEMA).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and len(df.inputFiles()) < cores:
+    if spread:
         df = df.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), "file_key", "loaded_at")
     return df
 
@@ -68,7 +67,14 @@ def parse_bundle_text(text: Column) -> Column:
     """Variant of ``text`` when it is one JSON object without repeated keys,
     else NULL. For use on single values; table jobs use ``parse_bundles``,
     which evaluates the parse once per row."""
-    return _checked(F.try_parse_json(_wrapped(text)))
+    return _checked(F.when(~_breaks_out(text), F.try_parse_json(_wrapped(text))))
+
+
+def _breaks_out(text: Column) -> Column:
+    """Whether ``text`` closes the array that ``_wrapped`` puts around it and
+    hides more text behind it. Such a text is no value of an object's member."""
+    member = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    return F.when(text.rlike(r"\}\s*,\s*0\s*\]"), member.isNull()).otherwise(F.lit(False))
 
 
 def _checked(wrapped: Column) -> Column:
@@ -90,7 +96,8 @@ def malformed_reason(text: Column) -> Column:
     lenient_valid = F.coalesce(F.json_array_length(_wrapped(text)) == F.lit(2), F.lit(False))
     starts_object = text.rlike(r"^[ \t\r\n]*\{")
     return (
-        F.when(lenient_valid & starts_object, F.lit("duplicate_key"))
+        F.when(_breaks_out(text), F.lit("invalid_json"))
+        .when(lenient_valid & starts_object, F.lit("duplicate_key"))
         .when(lenient_valid, F.lit("not_object"))
         .otherwise(F.lit("invalid_json"))
     )
@@ -107,7 +114,7 @@ def parse_bundles(rows: DataFrame) -> DataFrame:
         "loaded_at",
         "s3_last_modified",
         F.md5(F.col("bundle_data")).alias("content_md5"),
-        F.try_parse_json(_wrapped(F.col("bundle_data"))).alias("_wrapped"),
+        F.when(~_breaks_out(F.col("bundle_data")), F.try_parse_json(_wrapped(F.col("bundle_data")))).alias("_wrapped"),
         F.octet_length("bundle_data").cast("bigint").alias("n_bytes"),
         "bundle_data",
     )

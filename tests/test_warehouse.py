@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from carestack.operators import nested, staging
+from carestack.operators.ranking import global_rank
 from carestack.plans.warehouse import (
     Warehouse, build_star_schema, ingest, read_ledger, refresh_staging, run_declared_tests)
+from carestack.session import scratch_dir
 from carestack.sources import raw
 from conftest import bundle, key, rows
 
@@ -41,3 +43,44 @@ def test_ingest_refresh_and_build(spark, tmp_path):
     assert len(tests) == 18
     assert tests[("ingest_raw_bundles", "file_key", "unique")] == "fail"
     assert wh.read("tests", "failures", "unique_ingest_raw_bundles_file_key").first().occurrences == 2
+
+
+def test_a_load_batch_in_two_parts_and_a_broken_run_lose_nothing(spark):
+    wh = Warehouse(spark, scratch_dir(spark, "test-parts"))
+    time = "2026-03-01T10:00:00"
+    parts = [
+        rows(spark, (key(f"p{n}_A_B", f"{n}.json"), bundle({"resourceType": "Condition", "id": f"c{n}", "code": {"text": "x"}}), time))
+        for n in (1, 2, 3)
+    ]
+    ingest(wh, parts[0])
+    refresh_staging(wh)
+    ingest(wh, parts[1])
+    refresh_staging(wh)
+    # A run that broke off after writing the entries, before the raw row.
+    nested.explode_resources(raw.ingest_raw_bundles(parts[2])).write.mode("append").partitionBy("resource_type").parquet(wh.path("raw", "resources"))
+    ingest(wh, parts[2])
+    refresh_staging(wh)
+    assert sorted(r.id for r in wh.current_staging("stg_conditions").collect()) == ["c1", "c2", "c3"]
+    assert wh.read("raw", "resources").count() == 3
+    assert [r.files_processed for r in read_ledger(wh).collect()] == [3]
+
+
+def test_deep_references_and_text_behind_the_bundle(spark):
+    deep = {"reference": "Patient/deep"}
+    for _ in range(25):
+        deep = {"part": deep}
+    table = rows(
+        spark,
+        (key("p_A_B", "1.json"), bundle({"resourceType": "Basic", "id": "b", "subject": {"reference": "Patient/p"}, "extra": deep}), "2026-03-01T10:00:00"),
+        # Deliberately corrupted: an object, then text that ends a list.
+        (key("p_A_B", "2.json"), '{"resourceType":"Bundle"},0] junk', "2026-03-01T10:00:00"),
+    )
+    found = nested.resolve_references(nested.explode_resources(raw.ingest_raw_bundles(table))).collect()
+    assert sorted(r.target_id for r in found) == ["deep", "p"]
+    assert [r.reason for r in raw.quarantine_malformed_bundles(table).collect()] == ["invalid_json"]
+
+
+def test_rank_is_complete_when_other_columns_are_kept(spark):
+    table = spark.range(0, 2_000_000, 1, 16).select((F.xxhash64("id") % 1_000_003).alias("a"), "id", F.sha1(F.col("id").cast("string")).alias("b"))
+    found = global_rank(table, [F.col("a"), F.col("id")], "rank").agg(F.count_distinct("rank").alias("n"), F.max("rank").alias("m")).first()
+    assert (found.n, found.m) == (2_000_000, 2_000_000)
