@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestack.llm.tables import GAP, saved, whole_text
+from carestack.llm.tables import GAP, saved, sent_if_few, whole_text
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
@@ -99,5 +99,9 @@ def judged(rows: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    return judged(measured(docs, F.struct("*"))).where("kept").select("doc.*")
+    """The documents that pass, with their own columns. Only the keys of the
+    rejected ones are stored; equal rows have equal keys and verdicts."""
+    key = F.xxhash64("doc_id", "text", "lang", "source").alias("row")
+    rejected = judged(measured(docs, F.struct(key))).where(~F.col("kept")).select("doc.row").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), key)
+    return sent_if_few(rows, saved(rejected, "quality-rejected"), "row", "left_anti").select("doc.*")
