@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestack.llm.tables import saved, whole_text
+from carestack.llm.tables import saved, sent_if_few, whole_text
 
 PREFIX = 256
 MAX_SENT_GROUPS = 1_000_000
@@ -60,10 +60,15 @@ def with_groups(docs: DataFrame, groups: DataFrame, keep: Column, id_column: str
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The documents without their copies: one row of every text."""
+    """The documents without their copies: one row of every text. Keys of the
+    copies are sent to where the texts lie."""
+    row = F.xxhash64("doc_id", "text").alias("row")
     groups = copy_groups(docs)
-    rows = with_groups(docs, groups, F.struct("*")).where("kept")
+    found = with_groups(docs, groups, F.struct(row))
+    copies = saved(found.where(~F.col("kept")).select("doc.row").distinct(), "dedup-copies")
+    rows = sent_if_few(docs.select(F.struct("*").alias("doc"), row), copies, "row", "left_anti")
     if groups.where("keep_rows > 1").isEmpty():
         return rows.select("doc.*")
-    again = rows.where("keep_rows > 1").dropDuplicates(["key"])
-    return rows.where("keep_rows = 1").unionByName(again).select("doc.*")
+    again = saved(found.where("kept AND keep_rows > 1").select("doc.row").distinct(), "dedup-repeated")
+    once = sent_if_few(rows, again, "row").dropDuplicates(["row"])
+    return sent_if_few(rows, again, "row", "left_anti").unionByName(once).select("doc.*")
