@@ -72,17 +72,18 @@ def incremental_filter(raw: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def new_rows(raw: DataFrame, target: DataFrame, inclusive: bool = False) -> DataFrame:
-    """All columns of the raw rows newer than the target's high-water mark;
-    with ``inclusive`` also those loaded at that very time."""
-    mark = F.lit(high_water_mark(target))
-    return raw.where(F.col("loaded_at") >= mark if inclusive else F.col("loaded_at") > mark)
-
-
-def not_merged_yet(delta: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """The rows of ``delta`` whose key and load time aren't in ``target``."""
-    there = target.select(F.col(key).alias("_key"), F.col("loaded_at").alias("_at")).distinct()
-    return delta.join(there, delta[key].eqNullSafe(F.col("_key")) & (delta["loaded_at"] == F.col("_at")), "left_anti")
+def changed_rows(delta: DataFrame, target: DataFrame) -> DataFrame:
+    """The rows of ``delta`` that ``target`` doesn't hold exactly so."""
+    row = F.sha2(F.to_json(F.struct(*delta.columns)), 256).alias("_row")
+    return delta.select("*", row).join(align_to(target, delta).select(row), "_row", "left_anti").drop("_row")
+
+
+def replace_parts(target: DataFrame, delta: DataFrame, owners: DataFrame, owner_column: str) -> DataFrame:
+    """``target`` where every owner among ``owners`` (one column of ids) has
+    just its rows of ``delta``. A claim that came again with fewer lines loses
+    the others."""
+    again = owners.toDF(owner_column).distinct()
+    return align_to(target, delta).join(again, owner_column, "left_anti").select(*delta.columns).unionByName(delta)
 
 
 def dedupe_delta(delta: DataFrame, key: str = "id") -> DataFrame:

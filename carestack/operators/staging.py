@@ -631,5 +631,8 @@ STAGING_BUILDERS = {
     "stg_organizations": stg_organizations,
 }
 
+# Tables with several rows per resource, and the column of the resource's id.
+PART_OF = {"stg_claims_transactions": "claimid", "stg_imaging_studies": "study_id"}
+
 # Key each staging table is merged on.
 STAGING_KEYS = {name: ("name" if name == "stg_payers" else "id") for name in STAGING_BUILDERS}

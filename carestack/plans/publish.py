@@ -1,10 +1,11 @@
 """Publishing bundle files under their patient folders.
 
-The latest copy of every file key is written as a text file under
+The latest copy of every file key is written as a text file of its own under
 ``<target>/folder=<patient folder>/``. The write uses dynamic partition
-overwrite, so publishing replaces exactly the folders it touches and leaves
-every other folder alone; publishing the same rows again yields the same
-files and receipts.
+overwrite, so publishing replaces exactly the folders it touches, with all that
+they held, and leaves every other folder alone. Publishing the same rows again
+yields the same files and receipts. Spark names the files: within a folder they
+are numbered in the order of their keys.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestack.functions.fhir import vget
 from carestack.operators.incremental import latest_by_key
 from carestack.sources.landing import PATIENT_PREFIX
+from carestack.sources.raw import parse_bundle_text
 
 
 def folder_of_key(file_key: Column) -> Column:
     """The path segment after ``raw/patients/``."""
-    return F.split_part(F.substring(file_key, len(PATIENT_PREFIX) + 1, 1 << 30), F.lit("/"), F.lit(1))
+    return F.split_part(file_key, F.lit("/"), F.lit(PATIENT_PREFIX.count("/") + 1))
 
 
 def latest_copies(rows: DataFrame) -> DataFrame:
@@ -56,6 +57,13 @@ def receipts(copies: DataFrame, bucket: str, now: dt.datetime) -> DataFrame:
     )
 
 
+def write_files(files: DataFrame, target: str) -> None:
+    """Writes the ``value`` of every row as a text file under its ``folder``."""
+    ordered = files.repartition("folder").sortWithinPartitions("folder", "file_key").select("folder", "value")
+    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1)
+    writer.partitionBy("folder").text(target)
+
+
 def publish_patient_folders(
     rows: DataFrame,
     target: str,
@@ -64,31 +72,15 @@ def publish_patient_folders(
     now: dt.datetime,
     transform: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Writes the latest copy of every file under its folder and appends the
-    receipts. ``transform`` may rewrite the parsed bundle before it is
-    written (for example ``bundles.deidentify_bundle``); the text written is
-    then the JSON of the rewritten bundle.
-
-    Files of one folder are hash-partitioned together, so each folder is
-    written by one task; a folder holds a patient's three files.
-    """
+    """Writes the latest copy of every file under its folder, appends the
+    receipts and returns them. ``transform`` may rewrite the parsed bundle
+    before it is written (for example ``bundles.deidentify_bundle``). A text
+    that doesn't parse can't be rewritten, so it is then withheld."""
     copies = latest_copies(rows)
-    text = F.col("bundle_data")
     if transform is not None:
-        parsed = F.try_parse_json(text)
-        text = F.when(parsed.isNotNull(), F.to_json(transform(parsed))).otherwise(text)
-    out = copies.select("folder", "file_name", text.alias("value"))
-    (
-        out.repartition("folder")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("folder", "file_name")
-        .text(target)
-    )
+        parsed = copies.withColumn("bundle", parse_bundle_text(F.col("bundle_data"))).where(F.col("bundle").isNotNull())
+        copies = parsed.withColumn("bundle_data", F.to_json(transform(F.col("bundle"))))
+    write_files(copies.withColumnRenamed("bundle_data", "value"), target)
     made = receipts(copies, bucket, now)
     made.write.mode("append").parquet(receipts_path)
     return made
-
-
-def bundle_type(bundle: Column) -> Column:
-    return vget(bundle, "$.resourceType")

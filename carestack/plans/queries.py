@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestack.operators import analytics, bundles, enrich, incremental, marts, nested, quality, staging
+from carestack.plans import publish
 from carestack.session import scratch_dir
 from carestack.sources import landing, raw
 
@@ -96,15 +97,14 @@ def retention_plan(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAUL
     return landing.retention_plan(landing_files(spark, data_dir), now)
 
 
-def publish_receipts(
+def publish_patient_folders(
     spark: SparkSession, data_dir: str, bucket: str = "clinical-landing", now: dt.datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Receipts of publishing the latest copy of every file under its
-    patient folder (the files themselves are written by
-    ``carestack.plans.warehouse.publish_patient_folders``)."""
-    from carestack.plans.publish import latest_copies, receipts
-
-    return receipts(latest_copies(bundle_rows(spark, data_dir)), bucket, now)
+    """Publishes the latest copy of every file under its patient folder, in a
+    new folder of the shared checkpoint folder, and returns the receipts."""
+    target = scratch_dir(spark, "published")
+    publish.publish_patient_folders(bundle_rows(spark, data_dir), f"{target}/files", f"{target}/receipts", bucket, now)
+    return spark.read.parquet(f"{target}/receipts")
 
 
 def data_freshness(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:

@@ -5,6 +5,8 @@ Layout under a root folder (any Hadoop-compatible path)::
     raw/fhir_bundles       typed raw table (append-only, idempotent)
     raw/quarantine         malformed rows (append-only, idempotent)
     raw/resources          one row per entry, partitioned by resource_type
+    raw/loads              load times that each ingest run covered
+    raw/merged_loads       the runs that staging has taken in
     staging/<table>/v<n>   versions of each staging table
     intermediate/<table>   rebuilt each run
     marts/<table>          rebuilt each run
@@ -22,6 +24,7 @@ recomputes at most one step.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,9 +152,10 @@ class Warehouse:
 
 def ingest(wh: Warehouse, rows: DataFrame) -> DataFrame:
     """Appends new distinct parsable rows to the raw table, new malformed
-    rows to the quarantine and their entries to the resource table. Rows already present (by file key, load time and
-    content hash) are skipped, so rerunning on the same input adds nothing.
-    Returns the raw rows added by this call."""
+    rows to the quarantine and their entries to the resource table. Rows
+    already present (by file key, load time and content hash) are skipped, so
+    rerunning on the same input adds nothing. Returns the raw rows added by
+    this call."""
     new_raw = raw.ingest_raw_bundles(rows)
     new_bad = raw.quarantine_malformed_bundles(rows)
     if wh.has("raw", "fhir_bundles"):
@@ -175,6 +179,8 @@ def ingest(wh: Warehouse, rows: DataFrame) -> DataFrame:
         wh.path("raw", "resources")
     )
     new_bad.write.mode("append").parquet(wh.path("raw", "quarantine"))
+    loads = added.agg(F.min("loaded_at").alias("first_at")).where("first_at IS NOT NULL")
+    loads.withColumn("load", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(wh.path("raw", "loads"))
     added.write.mode("append").parquet(wh.path("raw", "fhir_bundles"))
     return added
 
@@ -203,12 +209,18 @@ def _merge_payers(current: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def refresh_staging(wh: Warehouse) -> DataFrame:
-    """Incremental staging run. Merged tables read only resources loaded
-    from their latest ``loaded_at`` on (a literal filter that reaches the
-    Parquet scan), as a load batch may arrive in parts, and upsert them by id into a new version; the four rebuilt
-    tables are recomputed from all resources. Returns (table_name, mode,
-    rows_inserted, rows_updated) per table."""
+    """Incremental staging run. Merged tables take in the resources loaded
+    from the oldest load time on that ingest has added since the last run, and
+    upsert them by id into a new version. Older copies can't replace those, so
+    the result is that of a full build in whatever order the rows arrived. The
+    four rebuilt tables are recomputed from all resources. Returns
+    (table_name, mode, rows_inserted, rows_updated) per table."""
     reports = []
+    loads = wh.read("raw", "loads")
+    if wh.has("raw", "merged_loads"):
+        loads = loads.join(wh.read("raw", "merged_loads"), "load", "left_anti")
+    # A literal, so that the filter reaches the Parquet scan.
+    since = loads.agg(F.min("first_at")).first()[0]
     for name, build in staging.STAGING_BUILDERS.items():
         source = _resources(wh, STAGING_SOURCE_TYPE[name])
         current = wh.current_staging(name)
@@ -219,17 +231,25 @@ def refresh_staging(wh: Warehouse) -> DataFrame:
             if current is not None:
                 counts = incremental.merge_counts(current, table, staging.STAGING_KEYS[name])
             wh.write_staging(table, name)
+        elif since is None:
+            reports.append((name, "merge", 0, 0))
+            continue
         else:
             key = staging.STAGING_KEYS[name]
-            delta = incremental.not_merged_yet(build(incremental.new_rows(source, current, inclusive=True)), current, key)
-            counts = incremental.merge_counts(current, delta, key)
+            source = source.where(F.col("loaded_at") >= F.lit(since))
+            delta = build(source)
+            counts = incremental.merge_counts(current, incremental.changed_rows(delta, current), key)
             mode = "merge"
         c = counts.first()
         inserted, updated = ((c["rows_inserted"] or 0), (c["rows_updated"] or 0)) if c else (0, 0)
-        if mode == "merge" and inserted + updated > 0:
+        if mode == "merge" and name in staging.PART_OF:
+            wh.write_staging(incremental.replace_parts(current, delta, source.select("resource_id"), staging.PART_OF[name]), name)
+        elif mode == "merge" and inserted + updated > 0:
             merged = _merge_payers(current, delta) if name == "stg_payers" else incremental.sync_schema(current, delta, key)
             wh.write_staging(merged, name)
         reports.append((name, mode, inserted, updated))
+    # Last, so that a run that broke off is made up for by the next one.
+    loads.select("load").write.mode("append").parquet(wh.path("raw", "merged_loads"))
     return wh.spark.createDataFrame(reports, "table_name string, mode string, rows_inserted bigint, rows_updated bigint")
 
 

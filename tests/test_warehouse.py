@@ -1,9 +1,13 @@
 """Warehouse jobs: idempotent ingest, incremental staging, ledger, tests."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from carestack.operators import nested, staging
+from carestack.operators.bundles import deidentify_bundle
 from carestack.operators.ranking import global_rank
+from carestack.plans.publish import publish_patient_folders
 from carestack.plans.warehouse import (
     Warehouse, build_star_schema, ingest, read_ledger, refresh_staging, run_declared_tests)
 from carestack.session import scratch_dir
@@ -84,3 +88,45 @@ def test_rank_is_complete_when_other_columns_are_kept(spark):
     table = spark.range(0, 2_000_000, 1, 16).select((F.xxhash64("id") % 1_000_003).alias("a"), "id", F.sha1(F.col("id").cast("string")).alias("b"))
     found = global_rank(table, [F.col("a"), F.col("id")], "rank").agg(F.count_distinct("rank").alias("n"), F.max("rank").alias("m")).first()
     assert (found.n, found.m) == (2_000_000, 2_000_000)
+
+
+def test_rows_in_any_order_and_shorter_claims_equal_a_full_build(spark, monkeypatch):
+    tables = ("stg_conditions", "stg_claims_transactions")
+    monkeypatch.setattr(staging, "STAGING_BUILDERS", {t: staging.STAGING_BUILDERS[t] for t in tables})
+
+    def claim(lines):
+        items = [{"sequence": n, "net": {"value": 10 * n}} for n in range(1, lines + 1)]
+        return bundle({"resourceType": "ExplanationOfBenefit", "id": "e", "item": items}, _cond("c", f"code{lines}"))
+
+    def load(lines, day):
+        ingest(wh, rows(spark, (key("p_A_B", f"{lines}.json"), claim(lines), f"2026-03-0{day}T00:00:00")))
+
+    wh = Warehouse(spark, scratch_dir(spark, "test-order"))
+    load(3, 2)
+    refresh_staging(wh)
+    load(1, 3)
+    load(2, 1)
+    refresh_staging(wh)
+    assert wh.current_staging("stg_claims_transactions").count() == 1
+    assert [r.code for r in wh.current_staging("stg_conditions").collect()] == ["code1"]
+
+
+def test_publishing_replaces_folders_and_withholds_what_it_cannot_redact(spark):
+    base = scratch_dir(spark, "test-publish")
+    now = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    # Made-up patient, and a deliberately broken text.
+    patient = bundle({"resourceType": "Patient", "id": "p", "name": [{"family": "Madeup"}]})
+    first = rows(spark, (key("p_A_B", "1.json"), patient, "2026-03-01T00:00:00"), (key("p_A_B", "2.json"), "{ Madeup", "2026-03-01T00:00:00"),
+                 (key("q_C_D", "1.json"), patient, "2026-03-01T00:00:00"))
+
+    def files():
+        found = spark.read.option("wholetext", True).text(f"{base}/files").collect()
+        return sorted((r.folder, r.value.rstrip("\n")) for r in found)
+
+    publish_patient_folders(first, f"{base}/files", f"{base}/receipts", "b", now)
+    assert files() == sorted([("p_A_B", patient), ("p_A_B", "{ Madeup"), ("q_C_D", patient)])
+    publish_patient_folders(first.where("file_key LIKE '%p_A_B%'"), f"{base}/files", f"{base}/receipts", "b", now, deidentify_bundle)
+    kept = files()
+    assert [f for f, _ in kept] == ["p_A_B", "q_C_D"]
+    assert "REDACTED" in kept[0][1] and "Madeup" not in kept[0][1] and kept[1][1] == patient
+    assert sorted((r.folder, r.files) for r in spark.read.parquet(f"{base}/receipts").collect()) == [("p_A_B", 1), ("p_A_B", 2), ("q_C_D", 1)]
