@@ -45,12 +45,11 @@ def features(docs: DataFrame, keep: Column, text_column: str = "text", chars_col
     n, chars = F.greatest(F.size("_all"), F.lit(1)), F.greatest(F.length("_text"), F.lit(1))
 
     def share(characters: str) -> Column:
-        return (F.length("_text") - F.length(F.translate("_text", characters, ""))) / chars
+        return F.regexp_count("_text", F.lit(characters)) / chars
 
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     statistics = [
         F.log1p(F.size("_all")) / 12, F.least(chars / n / 12, F.lit(1.0)), F.size("words") / n,
-        F.least(share("#*$%&|<>") * 4, F.lit(1.0)), share(capitals), share("0123456789"), F.least(share("!?") * 4, F.lit(1.0)),
+        F.least(share("[#*$%&|<>]") * 4, F.lit(1.0)), share("[A-Z]"), share("[0-9]"), F.least(share("[!?]") * 4, F.lit(1.0)),
         F.least(share("\n") * 20, F.lit(1.0)), F.log1p(F.greatest("_recorded", F.lit(0.0))) / 15,
     ]
     return df.select("doc", "words", F.array(*[s.cast("double") for s in statistics]).alias("statistics"))
