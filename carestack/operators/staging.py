@@ -37,10 +37,10 @@ def _ymd(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM-dd")
 
 
-def stg_patients(res: DataFrame) -> DataFrame:
-    """Patients: demographics, identifiers, name parts, extensions and the
-    first address with its geolocation."""
-    p = _typed(res, "Patient").select(
+def patient_copies(res: DataFrame) -> DataFrame:
+    """Every copy of every patient: demographics, identifiers, name parts,
+    extensions and the first address with its geolocation."""
+    return _typed(res, "Patient").select(
         F.col("resource_id").alias("id"),
         fx.day_at(R, "$.birthDate").alias("birthdate"),
         fx.ts_at(R, "$.deceasedDateTime").alias("deathdate"),
@@ -68,7 +68,11 @@ def stg_patients(res: DataFrame) -> DataFrame:
         "loaded_at",
         copy_order(),
     )
-    return _latest(p)
+
+
+def stg_patients(res: DataFrame) -> DataFrame:
+    """Patients as their latest copies have them."""
+    return _latest(patient_copies(res))
 
 
 def primary_performer(r: Column | str) -> Column:

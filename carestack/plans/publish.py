@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestack.functions.fhir import varray
+from carestack.operators import bundles
 from carestack.operators.incremental import latest_by_key
 from carestack.sources.landing import PATIENT_PREFIX
 from carestack.sources.raw import parse_bundle_text
@@ -64,6 +66,35 @@ def write_files(files: DataFrame, target: str) -> None:
     writer.partitionBy("folder").text(target)
 
 
+def write_copies(rows: DataFrame, target: str) -> None:
+    """Writes the ``value`` of every raw row as a text file of its own, in
+    ``folder=<patient folder>/file=<file name>/copy=<load time and hash>``.
+    Nothing is shuffled, so a folder with many rows is written by many tasks."""
+    placed = rows.select(
+        folder_of_key(F.col("file_key")).alias("folder"),
+        F.substring_index("file_key", "/", -1).alias("file"),
+        F.concat_ws("-", F.date_format("loaded_at", "yyyyMMddHHmmss"), "content_md5").alias("copy"),
+        "value",
+    )
+    placed.write.partitionBy("folder", "file", "copy").text(target)
+
+
+def write_ndjson(raw: DataFrame, target: str) -> None:
+    """Writes every bundle that has entries as a file of one line per entry."""
+    entries = varray("bundle", "$.entry")
+    lines = F.array_join(F.transform(entries, lambda e: F.to_json(e)), "\n")
+    write_copies(raw.where(F.array_size(entries) > 0).withColumn("value", lines), target)
+
+
+def write_redacted(raw: DataFrame, target: str) -> DataFrame:
+    """Writes the redacted bundles as a table and, ready for upload in place
+    of the originals, as files. Returns the table."""
+    bundles.deidentify_patients(raw).write.parquet(f"{target}/table")
+    table = raw.sparkSession.read.parquet(f"{target}/table")
+    write_copies(table.withColumn("value", F.to_json("bundle")), f"{target}/files")
+    return table
+
+
 def publish_patient_folders(
     rows: DataFrame,
     target: str,

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestack.operators import analytics, bundles, enrich, incremental, marts, nested, quality, staging
+from carestack.operators import analytics, bundles, enrich, history, incremental, marts, monitoring, nested, quality, staging
 from carestack.plans import publish
 from carestack.session import scratch_dir
 from carestack.sources import landing, raw
@@ -115,6 +115,17 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.run_summary(transform_runs(spark, data_dir))
 
 
+def model_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.model_health(transform_runs(spark, data_dir))
+
+
+def snapshot_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every version of every patient record and returns them dated."""
+    target = scratch_dir(spark, "patient-versions")
+    history.patient_versions(_res_for_staging(spark, data_dir)).write.parquet(target)
+    return history.dated(spark.read.parquet(target))
+
+
 # ---------------------------------------------------------------------------
 # Bundle transforms
 
@@ -124,7 +135,8 @@ def bundle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deidentify_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bundles.deidentify_patients(_raw(spark, data_dir))
+    """Writes the redacted bundles and returns them."""
+    return publish.write_redacted(_raw(spark, data_dir), scratch_dir(spark, "redacted"))
 
 
 def stamp_metadata(
@@ -143,7 +155,12 @@ def validate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bundles.export_ndjson(_raw(spark, data_dir))
+    """Writes every bundle as a file of one line per entry; returns the lines."""
+    target = scratch_dir(spark, "ndjson")
+    _raw(spark, data_dir).write.parquet(f"{target}/rows")
+    rows = spark.read.parquet(f"{target}/rows")
+    publish.write_ndjson(rows, f"{target}/files")
+    return bundles.export_ndjson(rows)
 
 
 def filter_bundles(spark: SparkSession, data_dir: str, resource_type: str = "Condition") -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from carestack.operators import enrich, incremental, marts, nested, quality, staging
 from carestack.session import scratch_dir
-from carestack.sources import landing, raw
+from carestack.sources import files, landing, raw
 
 INTERMEDIATE_TABLES = ["int_reference_map", "int_medication_reasons", "int_procedure_reasons", "int_claims_enriched"]
 MART_TABLES = [
@@ -185,6 +185,19 @@ def ingest(wh: Warehouse, rows: DataFrame) -> DataFrame:
     return added
 
 
+def load_bundle_files(wh: Warehouse, folder: str, loaded_at: dt.datetime) -> DataFrame:
+    """Ingests the ``*.json`` files below ``folder``. A file whose content is
+    that of its latest loaded or quarantined copy is skipped. Returns the raw
+    rows added."""
+    rows = files.read_bundle_files(wh.spark, folder, loaded_at)
+    for table in ("fhir_bundles", "quarantine"):
+        if wh.has("raw", table):
+            known = wh.read("raw", table).groupBy("file_key").agg(F.max_by("content_md5", "loaded_at").alias("_md5"))
+            same = (rows["file_key"] == known["file_key"]) & (F.md5(rows["bundle_data"]) == known["_md5"])
+            rows = rows.join(known, same, "left_anti")
+    return ingest(wh, rows).select("file_key", "content_md5", "bundle", "record_count", "s3_last_modified", "loaded_at")
+
+
 def read_ledger(wh: Warehouse) -> DataFrame:
     """One row per load batch, from the narrow columns of the raw table, so a
     batch that arrived in several parts is counted whole."""

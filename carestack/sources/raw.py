@@ -67,7 +67,7 @@ def parse_bundle_text(text: Column) -> Column:
     """Variant of ``text`` when it is one JSON object without repeated keys,
     else NULL. For use on single values; table jobs use ``parse_bundles``,
     which evaluates the parse once per row."""
-    return _checked(F.when(~_breaks_out(text), F.try_parse_json(_wrapped(text))))
+    return _checked(F.when(_readable(text), F.try_parse_json(_wrapped(text))))
 
 
 def _breaks_out(text: Column) -> Column:
@@ -77,6 +77,11 @@ def _breaks_out(text: Column) -> Column:
     return F.when(text.rlike(r"\}\s*,\s*0\s*\]"), member.isNull()).otherwise(F.lit(False))
 
 
+def _readable(text: Column) -> Column:
+    """Whether ``text`` is UTF-8, as JSON has to be, and stays in its array."""
+    return F.is_valid_utf8(text) & ~_breaks_out(text)
+
+
 def _checked(wrapped: Column) -> Column:
     single = (F.try_variant_get(wrapped, "$[1]", "int") == F.lit(0)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
@@ -96,7 +101,7 @@ def malformed_reason(text: Column) -> Column:
     lenient_valid = F.coalesce(F.json_array_length(_wrapped(text)) == F.lit(2), F.lit(False))
     starts_object = text.rlike(r"^[ \t\r\n]*\{")
     return (
-        F.when(_breaks_out(text), F.lit("invalid_json"))
+        F.when(~_readable(text), F.lit("invalid_json"))
         .when(lenient_valid & starts_object, F.lit("duplicate_key"))
         .when(lenient_valid, F.lit("not_object"))
         .otherwise(F.lit("invalid_json"))
@@ -114,7 +119,7 @@ def parse_bundles(rows: DataFrame) -> DataFrame:
         "loaded_at",
         "s3_last_modified",
         F.md5(F.col("bundle_data")).alias("content_md5"),
-        F.when(~_breaks_out(F.col("bundle_data")), F.try_parse_json(_wrapped(F.col("bundle_data")))).alias("_wrapped"),
+        F.when(_readable(F.col("bundle_data")), F.try_parse_json(_wrapped(F.col("bundle_data")))).alias("_wrapped"),
         F.octet_length("bundle_data").cast("bigint").alias("n_bytes"),
         "bundle_data",
     )

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from carestack.operators import quality
+from carestack.operators import monitoring, quality
 from carestack.plans import queries as q
 from carestack.sources import landing
 
@@ -20,6 +20,7 @@ CASES = [
     ("upload_reconciliation", q.upload_reconciliation, landing.UPLOAD_RECONCILIATION_SQL),
     ("run_summary", q.run_summary, quality.RUN_SUMMARY_SQL),
     ("data_freshness", q.data_freshness, quality.DATA_FRESHNESS_SQL),
+    ("model_health", q.model_health, monitoring.MODEL_HEALTH_SQL),
 ]
 
 
