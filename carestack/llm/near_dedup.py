@@ -19,9 +19,16 @@ thousands. Of copies with different edits, those with few edits are like most
 others. They meet the most documents in their buckets, so that sum ranks the
 members. A bucket's members are dealt into ``SHARES`` shares, and each share puts
 up its highest ranking member and one that a hash picks. Every member of the
-bucket is compared with those, so small buckets are compared in full and the
-work grows in proportion to a large one. Signatures drop the pairs that are
-clearly apart, and the rest are verified on the whole texts.
+bucket is compared with those, which settles most of a large bucket at a cost in
+proportion to its size. Signatures drop the pairs that are clearly apart, and the
+rest are verified on the whole texts.
+
+*Crowded buckets.* Where members were left uncompared and links haven't joined
+all of them, the missing links are found by rare shingles. Shingles are ordered
+by how many texts have them. If two texts overlap enough, the first one they
+share comes early in both: among the rarest fifth of the longer text and the
+rarest ninth of the shorter. Texts of different classes that meet there are
+verified too, and links between classes join them.
 
 Defined results: texts that are equal word by word are in one class; a document
 of one to four words has them all as its only shingle; one without words is
@@ -55,6 +62,8 @@ REGISTERS = BANDS * ROWS
 CLEARLY_APART = 0.64
 # Words that are worked on at once; a longer document is worked on alone.
 WORDS_AT_ONCE = 500_000
+# Keeps rounding from excluding a pair that overlaps by just SIMILARITY.
+SLACK = 1e-6
 U = np.uint64
 
 
@@ -112,6 +121,18 @@ def signatures(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return registers.reshape(n, REGISTERS)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of a batch with a column of words' hashes: its rows, their words
+    and offsets."""
+    lists = batch.column("words")
+    offsets, flat = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy().view(U)
+    at = 0
+    while at < len(batch):
+        upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + WORDS_AT_ONCE, "right")) - 1)
+        yield batch.slice(at, upto - at), flat[offsets[at] : offsets[upto]], offsets[at : upto + 1] - offsets[at]
+        at = upto
+
+
 def signed(docs: DataFrame) -> DataFrame:
     """doc_id, key (equal for texts of equal words), buckets and sketch (a
     byte per register) of every document that has words."""
@@ -121,20 +142,14 @@ def signed(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("words")
-            offsets, flat = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy().view(U)
-            at = 0
-            while at < len(batch):
-                upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + WORDS_AT_ONCE, "right")) - 1)
-                found = signatures(flat[offsets[at] : offsets[upto]], offsets[at : upto + 1] - offsets[at]).view(U)
-                bands = np.zeros((upto - at, BANDS), U)
+            for part, flat, offsets in _parts(batch):
+                found = signatures(flat, offsets).view(U)
+                bands = np.zeros((len(part), BANDS), U)
                 for row in range(ROWS):
                     bands = mixed_bits(bands * U(31) + found[:, row::ROWS] + np.arange(BANDS, dtype=U))
                 sketch = (mixed_bits(found) & U(255)).astype(np.uint8)
-                part = batch.slice(at, upto - at)
                 buckets = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.view(np.int64).ravel()))
                 yield pa.record_batch([part.column("doc_id"), part.column("key"), buckets, pa.array([s.tobytes() for s in sketch], pa.binary())], names=["doc_id", "key", "buckets", "sketch"])
-                at = upto
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(sign, f"doc_id {kind}, key binary, buckets array<bigint>, sketch binary")
@@ -167,9 +182,10 @@ def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=float)
 
 
-def candidates(texts: DataFrame) -> DataFrame:
+def candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) of different texts that may be linked, from their doc_id,
-    buckets and sketch."""
+    buckets and sketch, and the members (bucket, doc_id) of crowded buckets,
+    where some pairs weren't compared."""
     places = texts.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = saved(places.groupBy("bucket").count().where("count > 1"), "near-buckets")
     ranks = saved(places.join(shared, "bucket").groupBy("doc_id").agg(F.sum("count").alias("rank"), F.collect_list("bucket").alias("buckets")), "near-ranks")
@@ -180,7 +196,56 @@ def candidates(texts: DataFrame) -> DataFrame:
     chosen = saved(chosen.select("bucket", F.explode(F.array_distinct(F.array("x", "y"))).alias("other")), "near-chosen")
     pairs = members.join(chosen, "bucket").where(F.col("doc_id") != F.col("other.doc_id"))
     near = pairs.where(agreement("sketch", "other.sketch") >= CLEARLY_APART)
-    return near.select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct()
+    near = near.select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct()
+    crowded = shared.join(chosen.groupBy("bucket").agg(F.count(F.lit(1)).alias("chosen")), "bucket").where("count > chosen + 1")
+    return near, members.join(crowded, "bucket", "left_semi").select("bucket", "doc_id")
+
+
+def rare_shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rarest shingles of the texts in ``ids`` (doc_id, class) that other
+    texts have too: token, doc_id, class, size (the text's shingles) and rest
+    (how many of them come from this one on). The second occurrence of a
+    shingle in a text is a token of its own, and so on."""
+    texts = sent_if_few(docs.select("doc_id", "text"), ids.select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
+    words = F.transform(F.array_remove(F.split(whole_text("text"), GAP, -1), ""), lambda w: F.xxhash64(w))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, flat, offsets in _parts(batch):
+                hashes, of, counts = shingles(flat, offsets)
+                turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                token = mixed_bits(np.repeat(hashes, counts) + turn.astype(U))
+                yield pa.record_batch([part.column("doc_id").take(pa.array(np.repeat(of, counts))), pa.array(token.view(np.int64))], names=["doc_id", "token"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    tokens = saved(texts.select("doc_id", words.alias("words")).mapInArrow(spread, f"doc_id {kind}, token bigint"), "near-tokens")
+    counted = tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts")), "token")
+    ordered = counted.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("texts", "token"))).alias("tokens"), F.count(F.lit(1)).alias("size"))
+    first = F.slice("tokens", 1, F.floor(F.col("size") * (1 - SIMILARITY) + SLACK).cast("int") + 1)
+    places = ordered.select("doc_id", "size", F.posexplode(first).alias("at", "own")).where("own.texts > 1")
+    return places.join(ids, "doc_id").select("own.token", "doc_id", "class", "size", (F.col("size") - F.col("at")).alias("rest"))
+
+
+def missed(docs: DataFrame, crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links between classes (a, b) that crowded buckets may still hide, given
+    the classes that other links make."""
+    members = crowded.join(classes, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", F.coalesce("class", "doc_id").alias("class"))
+    members = saved(members, "near-crowded")
+    parted = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    ids = saved(members.join(parted, "bucket", "left_semi").select("doc_id", "class").distinct(), "near-parted")
+    places = saved(rare_shingles(docs, ids), "near-places")
+    # Members of a token's largest class aren't paired with each other.
+    sizes = places.groupBy("token", "class").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("token").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    places = saved(places.join(largest, "token").select("token", "doc_id", "class", "size", "rest", (F.col("class") != F.col("largest")).alias("other")), "near-meetings")
+    x, y = places.where(F.col("rest") * (1 + SIMILARITY) >= 2 * SIMILARITY * F.col("size") - SLACK).alias("x"), places.alias("y")
+    enough = F.least("x.rest", "y.rest") * (1 + SIMILARITY) >= SIMILARITY * (F.col("x.size") + F.col("y.size")) - SLACK
+    meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.class") != F.col("y.class")) & (F.col("x.size") <= F.col("y.size")) & enough
+    pair = F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
+    pairs = x.where("other").join(y, meet).select(*pair).unionByName(x.where("not other").join(y.where("other"), meet).select(*pair))
+    found = links(docs, pairs.distinct())
+    a, b = (ids.select(F.col("doc_id").alias(c), F.col("class").alias(f"class_{c}")) for c in "ab")
+    return found.join(a, "a").join(b, "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
 
 
 def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -199,9 +264,12 @@ def near_classes(docs: DataFrame) -> DataFrame:
     rows = saved(signed(docs), "near-signed")
     firsts = saved(rows.groupBy("key").agg(F.min("doc_id").alias("first")), "near-firsts")
     texts = rows.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    classes = connected(links(docs, candidates(texts)))
+    pairs, crowded = candidates(texts)
+    classes = connected(links(docs, pairs))
+    joined = connected(missed(docs, crowded, classes)).select(F.col("node").alias("part"), F.col("class").alias("whole"))
     found = rows.select("doc_id", "key").join(firsts, "key").select("doc_id", "first")
-    found = found.join(classes, F.col("first") == F.col("node"), "left").select(F.col("doc_id").alias("_id"), F.coalesce("class", "first").alias("class_id")).distinct()
+    found = found.join(classes, F.col("first") == F.col("node"), "left").select("doc_id", F.coalesce("class", "first").alias("part"))
+    found = found.join(joined, "part", "left").select(F.col("doc_id").alias("_id"), F.coalesce("whole", "part").alias("class_id")).distinct()
     return docs.select("doc_id").join(found, F.col("doc_id") == F.col("_id"), "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 

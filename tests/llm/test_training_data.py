@@ -133,6 +133,14 @@ def test_near_copies(spark):
     assert [found[k] for k in range(7, 13)] == [7, 8, 9, 10, 10, 12]
 
 
+def test_near_copies_within_a_large_family(spark):
+    # One template fills 71 % of any two texts; only texts 2k and 2k + 1 are near copies.
+    family = prose(150, 21)
+    texts = [f"{family} {prose(15, 5000 + k // 2)} {prose(12, 9000 + k)}" for k in range(1600)]
+    found = {r.doc_id: r.class_id for r in near_dedup.near_classes(table(spark, texts)).collect()}
+    assert found == {k: k // 2 * 2 for k in range(1600)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, 200 + k) for k in range(50)]
     found = {r.node: r["class"] for r in connected(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
