@@ -11,7 +11,10 @@ the result is that of a suffix array over the whole corpus, without one.
 - *Runs.* Keys that occur once are dropped. Runs that are equal from end to end
   are counted, and where there are two, all their windows repeat.
 - *Edges.* Where a key has runs that differ, passages begin or end. One run of
-  each kind is read again and its windows are compared one by one.
+  each kind is read again and its windows are compared one by one. A key with
+  few kinds is compared in one task. A phrase that many documents carry in
+  different surroundings gives one key very many kinds; their windows are counted
+  by their own hashes, which spread over all tasks.
 
 Windows are compared by 64-bit hashes of all their bytes.
 
@@ -36,6 +39,8 @@ GRAM = 32
 BYTES_AT_ONCE = 2_000_000
 # Runs compared one by one in a task; more runs make more tasks.
 RUNS_PER_TASK = 20_000
+# Kinds of runs up to which a key is compared in one task.
+KINDS_PER_KEY = 1_000
 U = np.uint64
 ODD = U(0x9E3779B97F4A7C15)
 
@@ -113,36 +118,68 @@ def runs(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(find, "row bigint, start int, n int, key bigint, same bigint")
 
 
-def repeated_edges(texts: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Spans (row, start, n) of repeated windows in single runs, from one run
-    of each kind (row, start, n, key, alone)."""
-    wanted = kinds.groupBy("row").agg(F.collect_list(F.struct("start", "n", "key", "alone")).alias("runs"))
-    found = sent_if_few(texts, saved(kinds.select("row").distinct(), "edge-rows"), "row").dropDuplicates(["row"]).join(wanted, "row")
-    found = found.select("row", "text", F.explode("runs").alias("run"))
-    pieces = found.select("row", "run.*", F.expr(f"substring(text, run.start + 1, run.n + {LENGTH - 1})").alias("text"))
-    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), kinds.count() // RUNS_PER_TASK)
+def _spans(place: np.ndarray) -> pa.RecordBatch:
+    """Spans (row, start, n) of windows given by row and start, in order."""
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(place[:, 0]) != 0) | (np.diff(place[:, 1]) != 1)]))
+    n = np.diff(np.append(first, len(place)))
+    return pa.record_batch([pa.array(place[first, 0]), pa.array(place[first, 1].astype(np.int32)), pa.array(n.astype(np.int32))], names=["row", "start", "n"])
+
+
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The windows of pieces (row, start, alone, text): their hashes, and their
+    row, start and alone."""
+    for batch in batches:
+        rows, starts, alone = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "start", "alone"))
+        for at, _, data, offsets in _slices(batch.column("text")):
+            whole, _, text, start, _ = _windows(data, offsets)
+            yield whole, np.stack([rows[at + text], starts[at + text] + start, alone[at + text]], 1)
+
+
+def compared_together(pieces: DataFrame, tasks: int) -> DataFrame:
+    """Spans of repeated windows in single runs; a key's pieces meet in a task."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, places = [], []
-        for batch in batches:
-            rows, starts, alone = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "start", "alone"))
-            for at, _, data, offsets in _slices(batch.column("text")):
-                whole, _, text, start, _ = _windows(data, offsets)
-                hashes.append(whole)
-                places.append(np.stack([rows[at + text], starts[at + text] + start, alone[at + text]], 1))
-        if not hashes:
+        found = list(_placed(batches))
+        if not found:
             return
-        _, kind, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        place = np.concatenate(places)[counts[kind] > 1]
-        place = place[place[:, 2] == 1]
+        hashes, places = map(np.concatenate, zip(*found))
+        _, kind, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        place = places[(counts[kind] > 1) & (places[:, 2] == 1)]
         if len(place):
-            first = np.flatnonzero(np.concatenate([[True], (np.diff(place[:, 0]) != 0) | (np.diff(place[:, 1]) != 1)]))
-            n = np.diff(np.append(first, len(place)))
-            yield pa.record_batch([pa.array(place[first, 0]), pa.array(place[first, 1].astype(np.int32)), pa.array(n.astype(np.int32))], names=["row", "start", "n"])
+            yield _spans(place)
 
     return pieces.repartition(tasks, "key").select("row", "start", "alone", "text").mapInArrow(compare, "row bigint, start int, n int")
 
 
+def compared_apart(pieces: DataFrame, tasks: int) -> DataFrame:
+    """The same spans for keys with any number of pieces: every window is
+    counted by its hash, wherever its piece lies."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, place in _placed(batches):
+            if len(hashes):
+                yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(place[:, 0]), pa.array(place[:, 1].astype(np.int32)), pa.array(place[:, 2] == 1)], names=["hash", "row", "start", "alone"])
+
+    pieces = pieces.repartition(tasks, "row", "start").select("row", "start", "alone", "text")
+    windows = saved(pieces.mapInArrow(spread, "hash bigint, row bigint, start int, alone boolean"), "edge-windows")
+    again = saved(windows.groupBy("hash").count().where("count > 1").select("hash"), "edge-repeats")
+    return sent_if_few(windows.where("alone"), again, "hash").select("row", "start", F.lit(1).alias("n"))
+
+
+def repeated_edges(texts: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Spans (row, start, n) of repeated windows in single runs, from one run
+    of each kind (row, start, n, key, alone, crowded)."""
+    wanted = kinds.groupBy("row").agg(F.collect_list(F.struct("start", "n", "key", "alone", "crowded")).alias("runs"))
+    found = sent_if_few(texts, saved(kinds.select("row").distinct(), "edge-rows"), "row").dropDuplicates(["row"]).join(wanted, "row")
+    found = found.select("row", "text", F.explode("runs").alias("run"))
+    pieces = found.select("row", "run.*", F.expr(f"substring(text, run.start + 1, run.n + {LENGTH - 1})").alias("text"))
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), kinds.count() // RUNS_PER_TASK)
+    spans = compared_together(pieces.where("not crowded"), tasks)
+    if kinds.where("crowded").isEmpty():
+        return spans
+    return spans.unionByName(compared_apart(pieces.where("crowded"), tasks))
+
+
 def repeated(texts: DataFrame) -> DataFrame:
     """Spans (row, start, n) of windows that repeat anywhere in ``texts``."""
     found = saved(runs(texts), "window-runs")
@@ -150,8 +187,8 @@ def repeated(texts: DataFrame) -> DataFrame:
     found = saved(found.join(shared, "key"), "shared-runs")
     kinds = saved(found.groupBy("key", "same").agg(F.count(F.lit(1)).alias("runs"), F.min(F.struct("row", "start", "n")).alias("one")), "run-kinds")
     full = found.join(kinds.where("runs > 1").select("key", "same"), ["key", "same"], "left_semi").select("row", "start", "n")
-    mixed = saved(kinds.groupBy("key").count().where("count > 1").select("key"), "mixed-keys")
-    edges = kinds.join(mixed, "key", "left_semi").select("one.*", "key", (F.col("runs") == 1).alias("alone"))
+    mixed = saved(kinds.groupBy("key").count().where("count > 1").select("key", (F.col("count") > KINDS_PER_KEY).alias("crowded")), "mixed-keys")
+    edges = kinds.join(mixed, "key").select("one.*", "key", (F.col("runs") == 1).alias("alone"), "crowded")
     return full.unionByName(repeated_edges(texts, saved(edges, "edge-runs")))
 
 

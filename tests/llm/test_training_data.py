@@ -159,6 +159,22 @@ def test_repeated_passages_match_a_direct_search(spark):
         assert found[k].n_removed == len(gone)
 
 
+def test_a_phrase_in_many_surroundings_is_compared_in_many_tasks(spark, monkeypatch):
+    # Every text has the phrase; pairs of texts share 210 bytes around it.
+    phrase = prose(30, 31)[:120]
+    texts = [f"{prose(60, 7000 + k)}{prose(20, 300 + k // 2)[:45]}{phrase}{prose(20, 600 + k // 2)[:45]}{prose(60, 8000 + k)}" for k in range(1200)]
+    together = []
+    compare = repeated_spans.compared_together
+    monkeypatch.setattr(repeated_spans, "compared_together", lambda pieces, tasks: together.append(pieces) or compare(pieces, tasks))
+    found = {r.doc.doc_id: bytes(r.kept) for r in repeated_spans.without_repeats(table(spark, texts), F.struct("doc_id")).collect()}
+    data = [t.encode() for t in texts]
+    seen = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
+    for k, b in enumerate(data):
+        gone = {i + j for i in range(len(b) - 199) if seen[b[i : i + 200]] > 1 for j in range(200)}
+        assert gone and found[k] == bytes(x for i, x in enumerate(b) if i not in gone)
+    assert (together[0].groupBy("key").count().agg(F.max("count")).first()[0] or 0) <= repeated_spans.KINDS_PER_KEY
+
+
 def test_quality_model_on_held_out_documents(spark):
     texts = [prose(80, k) if k % 2 else " ".join(w + "!!" for w in prose(80, k).split()).upper() for k in range(400)]
     docs = table(spark, texts)
