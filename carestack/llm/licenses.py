@@ -150,12 +150,19 @@ class LicenseAutomaton:
         """Chains of long matches per notice: (start, end, label, coverage)."""
         done, chains = [], {}
         for start, end, state in matches:
-            for k, upto in self.places[state]:
-                first = upto - (end - start)
+            places, continued = sorted(self.places[state]), set()
+            for k, upto in places:
+                if k not in chains or k in continued:
+                    continue
+                begin, before, reached, covered = chains[k]
+                # After a left-out clause, a match begins with words of the last.
+                new = end - max(start, before)
+                if new > 0 and start <= before + MAX_GAP and reached <= upto - new:
+                    chains[k] = (begin, end, upto, covered + new)
+                    continued.add(k)
+            for k, upto in places:
                 chain = chains.get(k)
-                if chain and chain[1] <= start <= chain[1] + MAX_GAP and chain[2] <= first:
-                    chains[k] = (chain[0], end, upto, chain[3] + end - start)
-                elif not chain or chain[1] < end:
+                if not chain or chain[1] < end:
                     if chain:
                         done.append((k, chain))
                     chains[k] = (start, end, upto, end - start)

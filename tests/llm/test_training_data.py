@@ -115,6 +115,14 @@ def test_license_phrases_and_changed_notices(spark):
     assert rows[2].score == 0 and len(rows[3].named) == 2
 
 
+def test_license_notice_without_a_clause(spark):
+    notice = licenses.NOTICES["mit"].replace("to deal in the Software ", "")
+    row = licenses.scanned(table(spark, [notice]), F.struct("doc_id")).first()
+    n, whole = len(licenses.words_of(notice)), len(licenses.words_of(licenses.NOTICES["mit"]))
+    assert [(s.start, s.end, s.label) for s in row.spans] == [(0, n, "mit")]
+    assert row.score == pytest.approx(n / whole)
+
+
 def test_page_text(spark):
     # Made-up pages of one site, with a slogan that only their template has.
     page = '<html><head><title>t</title></head><body><nav><a>Home</a></nav><p>Our slogan</p><div><p>Text {0} &amp; more<br>of it</p><p>End {0}</p></div><div class="comments"><p>Nice</p></div><footer>f</footer></body></html>'
