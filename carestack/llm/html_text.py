@@ -11,7 +11,9 @@ together, one nested in another, are the host's template. What the template
 doesn't fill are slots; the text in them is what a page has to say.
 
 Slots inside menus, adverts and the like are left out by the elements that
-hold them, and where a page marks its article, only that counts. If a host's
+hold them, and where a page marks its article, only that counts. An article inside
+such an element, say a form around the whole page, is still read: a main element
+always, others if the page has no article elsewhere, as comments may be articles too. If a host's
 pages are all the same, everything would be template; then such a page keeps
 the text of its article.
 
@@ -41,8 +43,8 @@ ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^
 # Elements that never hold the article's text, and those that do.
 OUTSIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 ARTICLE = {"article", "main"}
-# Words in a class, id or role that mark other parts of a page.
-MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|recommended|comments?|respond|replies|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+# Classes, ids and roles that mark other parts of a page.
+MARKED = re.compile(r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|recommended|comments?|respond|replies|complementary|contentinfo|search)(?:$|\s)", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var", "wbr"}
 
@@ -55,16 +57,19 @@ def parsed_page(page: str) -> tuple[Counter, list[tuple[int, str]]]:
     """A page's tokens, counted, and its text blocks outside menus and such."""
     tokens: Counter = Counter()
     inside: list[tuple[int, str]] = []
+    enclosed: list[tuple[int, str]] = []
     around: list[tuple[int, str]] = []
     piece: list[str] = []
     left_out, depth, article, at = "", 0, 0, 0
+    # Left-out elements around the open article: what to go back to at its end.
+    outer: list[tuple[str, int, int, bool]] = []
 
     def close() -> None:
         if text := " ".join(html.unescape("".join(piece)).split()):
             key = _key(text)
             tokens[key, False] += 1
             if not depth:
-                (inside if article else around).append((key, text))
+                (around if not article else inside if all(o[3] for o in outer) else enclosed).append((key, text))
         piece.clear()
 
     for found in TOKEN.finditer(page):
@@ -79,19 +84,24 @@ def parsed_page(page: str) -> tuple[Counter, list[tuple[int, str]]]:
             piece.append(" " if tag in ("br", "td", "th") else "")
             continue
         close()
-        if depth:
+        if depth and tag in ARTICLE and not ends:
+            outer.append((left_out, depth, article, tag == "main"))
+            left_out, depth, article = "", 0, article + 1
+        elif depth:
             if tag == left_out:
                 depth += -1 if ends else 1
         elif ends:
             article -= tag in ARTICLE and article > 0
-        elif tag not in VOID and tag not in ("html", "body") and (tag in OUTSIDE or tag == "header" and not article or MARKED.search(marks)):
+            if outer and article == outer[-1][2]:
+                left_out, depth, article, _ = outer.pop()
+        elif tag not in VOID and tag not in ARTICLE and tag not in ("html", "body") and (tag in OUTSIDE or tag == "header" and not article or MARKED.search(marks)):
             left_out, depth = tag, 1
         else:
             article += tag in ARTICLE
     tail = page[at:]
     piece.append(tail[: tail.index("<")] if "<" in tail and re.search(r"<[/a-z!][^>]*\Z", tail, re.I) else tail)
     close()
-    return tokens, inside or around
+    return tokens, inside or enclosed or around
 
 
 def parsed(pages: DataFrame, keep: Column, html_column: str = "html", url_column: str = "url") -> DataFrame:

@@ -132,6 +132,18 @@ def test_page_text(spark):
     assert found == {k: f"Text {k} & more of it\nEnd {k}" for k in range(6)} | {9: "", 10: "Cut off"}
 
 
+def test_articles_inside_marked_elements():
+    # Made-up pages.
+    def text(page):
+        return [t for _, t in html_text.parsed_page(page)[1]]
+
+    assert text('<div class="layout has-sidebar"><article><p>A</p></article></div>') == ["A"]
+    assert text('<article class="post comments-open"><p>A</p><div class="share">s</div></article>') == ["A"]
+    assert text('<form><nav>n</nav><main><nav>m</nav><p>A</p></main><p>x</p></form><p>y</p>') == ["A"]
+    assert text('<div class="search"><article>A<article>B</article>C</article>x</div>') == ["A", "B", "C"]
+    assert text('<article>A</article><div class="comments"><article>Nice</article></div>') == ["A"]
+
+
 def test_near_copies(spark):
     base = prose(300, 5).split()
     near = [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(20, 260, 40)]
