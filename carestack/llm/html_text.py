@@ -11,7 +11,8 @@ together, one nested in another, are the host's template. What the template
 doesn't fill are slots; the text in them is what a page has to say.
 
 Slots inside menus, adverts and the like are left out by the elements that
-hold them, and where a page marks its article, only that counts. An article inside
+hold them, and where a page marks its article, only that counts, with all its
+blocks: pages may be copies of one article with few changes. An article inside
 such an element, say a form around the whole page, is still read: a main element
 always, others if the page has no article elsewhere, as comments may be articles too. If a host's
 pages are all the same, everything would be template; then such a page keeps
@@ -53,12 +54,13 @@ def _key(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def parsed_page(page: str) -> tuple[Counter, list[tuple[int, str]]]:
-    """A page's tokens, counted, and its text blocks outside menus and such."""
+def parsed_page(page: str) -> tuple[Counter, list[tuple[int | None, str]]]:
+    """A page's tokens, counted, and its text blocks outside menus and such.
+    Blocks of a marked article have no key, as no template takes them away."""
     tokens: Counter = Counter()
-    inside: list[tuple[int, str]] = []
-    enclosed: list[tuple[int, str]] = []
-    around: list[tuple[int, str]] = []
+    inside: list[tuple[int | None, str]] = []
+    enclosed: list[tuple[int | None, str]] = []
+    around: list[tuple[int | None, str]] = []
     piece: list[str] = []
     left_out, depth, article, at = "", 0, 0, 0
     # Left-out elements around the open article: what to go back to at its end.
@@ -69,7 +71,7 @@ def parsed_page(page: str) -> tuple[Counter, list[tuple[int, str]]]:
             key = _key(text)
             tokens[key, False] += 1
             if not depth:
-                (around if not article else inside if all(o[3] for o in outer) else enclosed).append((key, text))
+                (around if not article else inside if all(o[3] for o in outer) else enclosed).append((None if article else key, text))
         piece.clear()
 
     for found in TOKEN.finditer(page):

@@ -144,6 +144,14 @@ def test_articles_inside_marked_elements():
     assert text('<article>A</article><div class="comments"><article>Nice</article></div>') == ["A"]
 
 
+def test_copies_of_an_article_keep_their_paragraphs(spark):
+    # Made-up revisions of one page.
+    rows = [(k, "http://a.example/x", f"<p>Slogan</p><article><p>Same</p><p>Edit {k}</p></article>") for k in range(6)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.doc.page_id: r.text for r in html_text.main_text(pages, F.struct("page_id")).collect()}
+    assert found == {k: f"Same\nEdit {k}" for k in range(6)}
+
+
 def test_near_copies(spark):
     base = prose(300, 5).split()
     near = [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(20, 260, 40)]
