@@ -5,8 +5,8 @@ a text block such as a slogan) occurs equally often on the same pages as the
 template's other tokens: their occurrence vectors over the host's pages are
 equal. Tokens are grouped by (host, vector) into equivalence classes. A vector
 has as many entries as the host has pages, so each is kept as a digest that
-aggregates like a sum. A class is valid if it spans every page of a host with
-``MIN_PAGES`` pages and holds tags and not text alone; the valid classes
+aggregates like a sum. A class is valid if it spans every page with tags of a host
+with ``MIN_PAGES`` such pages and holds tags and not text alone; the valid classes
 together, one nested in another, are the host's template. What the template
 doesn't fill are slots; the text in them is what a page has to say.
 
@@ -125,6 +125,8 @@ def parsed(pages: DataFrame, keep: Column, html_column: str = "html", url_column
 
 def templates(pages: DataFrame) -> DataFrame:
     """One row per host: the keys of the text blocks in its template."""
+    # Null, empty and plain text pages have no part in a template.
+    pages = pages.where(F.exists("tokens", lambda t: t["tag"]))
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")).where(F.col("n_pages") >= MIN_PAGES)
     tokens = pages.select("host", "page", F.explode("tokens").alias("token"))
     # The digest of an occurrence vector: an exclusive or over its entries.

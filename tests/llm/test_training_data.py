@@ -152,6 +152,14 @@ def test_copies_of_an_article_keep_their_paragraphs(spark):
     assert found == {k: f"Same\nEdit {k}" for k in range(6)}
 
 
+def test_pages_without_tags_leave_the_template_alone(spark):
+    # Made-up pages of one site, three of them without markup.
+    texts = [f"<div><p>Slogan</p><p>Text {k}</p></div>" for k in range(6)] + ["", None, "Error 500"]
+    pages = spark.createDataFrame([(k, "http://a.example/x", t) for k, t in enumerate(texts)], "page_id bigint, url string, html string")
+    found = {r.doc.page_id: r.text for r in html_text.main_text(pages, F.struct("page_id")).collect()}
+    assert found == {k: f"Text {k}" for k in range(6)} | {6: "", 7: "", 8: "Error 500"}
+
+
 def test_near_copies(spark):
     base = prose(300, 5).split()
     near = [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(20, 260, 40)]
