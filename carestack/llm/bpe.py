@@ -14,8 +14,9 @@ This is exact: it gives the ids that merging by rank would give, in time linear
 in the word's length. The vocabulary is one with word ends: the last character
 of a word carries an end mark, white space is dropped and letters are lowered.
 
-Words repeat, so every worker remembers the encoding of the words it met, up to
-``REMEMBERED`` words; then it starts afresh. Texts are never cut.
+Words repeat, so every worker remembers the ids of the words it met, and of the
+stretches between spaces that they stood in. Each memory holds a fixed number of
+entries and starts afresh when it is full. Texts are never cut.
 
 Defined results: null counts as empty and has no tokens; special strings of the
 vocabulary in a text become their ids; repeated rows are encoded alike; an
@@ -26,22 +27,28 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestack.llm.tables import whole_text
 
 WORD_END = "</w>"
 # One character for the word end inside the encoder; it isn't a byte character.
 END = "￿"
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 NEVER = 1 << 60
+# Ids leave the encoder as unsigned 32-bit integers, little-endian.
+ID_TYPE = np.dtype("<u4")
+# Characters of text whose ids are handed on at once.
+CHARACTERS_AT_ONCE = 4_000_000
 
 
 def byte_characters() -> list[str]:
@@ -52,6 +59,20 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in own else chr(next(spare)) for b in range(256)]
 
 
+class Memory(dict):
+    """What ``make`` gave for each of up to ``REMEMBERED`` keys."""
+
+    def __init__(self, make: Callable):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[key] = self.make(key)
+        return found
+
+
 class WordEncoder:
     """Encodes and decodes texts with a vocabulary file's JSON text."""
 
@@ -69,8 +90,9 @@ class WordEncoder:
         for token, i in self.vocab.items():
             self.automaton.add_word(token, (i, len(token)))
         self.automaton.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, str] = {}
+        self.fits = Memory(self._compatible)
+        self.words = Memory(self.encode_word)
+        self.stretches = Memory(self._encode_stretch)
         self.bytes = byte_characters()
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
@@ -91,63 +113,50 @@ class WordEncoder:
             pair, until = self.halves[token]
             token = pair[side]
 
-    def compatible(self, left: int, right: int) -> bool:
+    def _compatible(self, pair: tuple[int, int]) -> bool:
         """Whether no merge crosses the border of two neighbours. One does if
         its turn comes while both its halves still stand there; of equal
         merges the leftmost goes first."""
-        pair = (left, right)
-        if (known := self.fits.get(pair)) is None:
-            ends, starts = self._edge(left, 1), self._edge(right, 0)
-            known = self.fits[pair] = not any((r := self.rank.get((a, b), NEVER)) < a_until and r <= b_until and r < NEVER for a, a_until in ends for b, b_until in starts)
-        return known
+        ends, starts = self._edge(pair[0], 1), self._edge(pair[1], 0)
+        return not any((r := self.rank.get((a, b), NEVER)) < a_until and r <= b_until and r < NEVER for a, a_until in ends for b, b_until in starts)
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
         units = "".join(map(self.bytes.__getitem__, word.encode())) + END
         last: list[tuple[int, int] | None] = [None] * (len(units) + 1)
-        fits, compatible = self.fits, self.compatible
+        fits = self.fits
         for end, (token, length) in self.automaton.iter(units):
             end += 1
             if last[end] is None:
                 before = end - length
-                if before == 0:
+                if before == 0 or ((left := last[before]) is not None and fits[left[0], token]):
                     last[end] = (token, length)
-                elif (left := last[before]) is not None:
-                    known = fits.get((left[0], token))
-                    if compatible(left[0], token) if known is None else known:
-                        last[end] = (token, length)
         ids, at = [], len(units)
         while at:
             token, length = last[at]
             ids.append(token)
             at -= length
-        return ids[::-1]
+        return np.array(ids[::-1], ID_TYPE).tobytes()
 
-    def _learn(self, word: str) -> str:
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
-            self.fits.clear()
-        found = self.words[word] = " ".join(map(str, self.encode_word(word)))
-        return found
+    def _encode_stretch(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.split(text)))
 
-    def _plain(self, text: str) -> list[str]:
+    def _plain(self, text: str) -> bytes:
         # Lowering a character never looks at its neighbours here, hence the sigma.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        known, learn = self.words.get, self._learn
-        return [known(w) or learn(w) for w in self.split(text)]
+        # No word holds a space or a line break.
+        return b"".join(map(self.stretches.__getitem__, text.replace("\n", " ").split(" ")))
 
-    def encode(self, text: str) -> str:
-        """The ids in decimal, joined by one space."""
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
         if self.marks is None or "<|" not in text:
-            return " ".join(self._plain(text))
-        found: list[str] = []
-        for k, part in enumerate(self.marks.split(text)):
-            found += [str(self.special[part])] if k % 2 else self._plain(part)
-        return " ".join(found)
+            return np.frombuffer(self._plain(text), ID_TYPE)
+        found = [np.array([self.special[part]], ID_TYPE).tobytes() if k % 2 else self._plain(part) for k, part in enumerate(self.marks.split(text))]
+        return np.frombuffer(b"".join(found), ID_TYPE)
 
-    def decode(self, ids: str) -> str:
-        """The tokens of space-joined ids, joined by one space: the vocabulary
-        has no decoder of its own, and its end marks stay."""
-        return " ".join([self.names[int(i)] for i in ids.split(" ")]) if ids else ""
+    def decode(self, ids: np.ndarray) -> str:
+        """The tokens of ids, joined by one space: the vocabulary has no
+        decoder of its own, and its end marks stay."""
+        return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -156,16 +165,46 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def portions(column: pa.Array | pa.ChunkedArray) -> Iterator[list[str]]:
+    """The texts of a batch in lists of a bounded number of characters, one
+    text at least."""
+    held, size = [], 0
+    for value in column:
+        held.append(value.as_py())
+        size += len(held[-1])
+        if size >= CHARACTERS_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def encoded(docs: DataFrame, tokenizer_json: str, keep: Column, text_column: str = "text") -> DataFrame:
-    """``keep`` as ``doc`` with ids (decimal, space-joined), n_tokens and the
-    text that the ids decode to."""
+    """``keep`` as ``doc`` with the ``ids`` of the text."""
     rows = docs.select(keep.alias("doc"), whole_text(text_column).alias("_text"))
 
-    @F.pandas_udf("ids string, n_tokens bigint, decoded string")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer_json)
+        for batch in batches:
+            at = 0
+            for texts in portions(batch.column("_text")):
+                ids = [encoder.encode(t) for t in texts]
+                ends = np.cumsum([0, *map(len, ids)])
+                values = np.concatenate(ids).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(at, len(ids)), lists], ["doc", "ids"])
+                at += len(ids)
+
+    return rows.mapInArrow(encode, T.StructType([rows.schema["doc"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+
+
+def decoded(ids: str | Column, tokenizer_json: str) -> Column:
+    """The text that ``ids`` decode to."""
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(tokenizer_json)
-        for texts in batches:
-            ids = [encoder.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "n_tokens": [i.count(" ") + 1 if i else 0 for i in ids], "decoded": [encoder.decode(i) for i in ids]})
+        for lists in batches:
+            yield pa.array([encoder.decode(row.values.to_numpy()) for row in lists], pa.string())
 
-    return rows.select("doc", encode("_text").alias("bpe")).select("doc", "bpe.*")
+    return decode(ids)

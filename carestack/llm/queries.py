@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestack.llm import bpe, exact_dedup, html_text, licenses, mixing, near_dedup, quality_model, quality_rules, repeated_spans
+from carestack.llm import bpe, exact_dedup, html_text, licenses, mixing, near_dedup, quality_model, quality_rules, repeated_spans, token_files
 from carestack.llm.tables import tokenizer_json
+from carestack.session import scratch_dir
 
 # Weights of the sources in order of their names, and the most epochs of one.
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +44,27 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The BPE encoding of every document and what it decodes to, as digests."""
-    rows = bpe.encoded(documents(spark, folder), tokenizer_json(WORD_VOCABULARY), F.struct("doc_id"))
-    return rows.select("doc.doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    vocabulary = tokenizer_json(WORD_VOCABULARY)
+    rows = bpe.encoded(documents(spark, folder), vocabulary, F.struct("doc_id"))
+    return rows.select(
+        "doc.doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2(bpe.decoded("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def token_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's token ids stand in the written files, as read
+    back from them. Each document ends with an id of its own."""
+    docs, vocabulary = documents(spark, folder), tokenizer_json(WORD_VOCABULARY)
+
+    def tokens(part: DataFrame) -> DataFrame:
+        return bpe.encoded(part, vocabulary, F.struct("doc_id")).select("doc.doc_id", F.array_append("ids", F.lit(END_OF_DOCUMENT)).alias("ids"))
+
+    target = scratch_dir(spark, "token-files")
+    dictionary = token_files.trained_dictionary(tokens(token_files.sample_of(docs)))
+    token_files.write_token_files(tokens(docs), target, dictionary)
+    rows = token_files.read_token_files(spark, target)
+    return rows.select("doc_id", "start", "n_tokens", F.col("crc32").alias("ids_crc32"))
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

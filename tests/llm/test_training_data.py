@@ -83,15 +83,15 @@ def test_bpe_matches_merging_by_rank(odd):
     known = Tokenizer.from_str(vocabulary)
     known.no_padding()
     known.no_truncation()
-    for row in bpe.encoded(odd, vocabulary, F.struct("doc_id")).collect():
+    for row in bpe.encoded(odd, vocabulary, F.struct("doc_id")).withColumn("decoded", bpe.decoded("ids", vocabulary)).collect():
         ids = known.encode(ODD[row.doc.doc_id] or "", add_special_tokens=False).ids
-        assert row.ids == " ".join(map(str, ids)) and row.n_tokens == len(ids)
+        assert row.ids == ids
         assert row.decoded == known.decode(ids, skip_special_tokens=False)
     encoder = bpe.WordEncoder(vocabulary)
     letters = "aeinrst  '0123.,!?ÄßéΣςİ中́\x85\xa0\U0001f600<|\n"
     for _ in range(2000):
         text = "".join(random.choices(letters, k=random.randint(0, 30))) + random.choice(["", "<|endoftext|>", "aaaaaaaa"])
-        assert encoder.encode(text) == " ".join(map(str, known.encode(text, add_special_tokens=False).ids))
+        assert encoder.encode(text).tolist() == known.encode(text, add_special_tokens=False).ids
 
 
 def test_chat_round_trip(spark):
