@@ -37,8 +37,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token ids, ready for training."""
     rows = bpe.encoded(docs, tokenizer_json(WORD_VOCABULARY), F.struct("doc_id", "lang", "source"))
-    ids = F.when(F.col("ids") != "", F.split("ids", " ").cast("array<int>")).otherwise(F.array().cast("array<int>"))
-    return rows.select("doc.*", "n_tokens", ids.alias("input_ids"))
+    return rows.select("doc.*", F.size("ids").alias("n_tokens"), F.col("ids").alias("input_ids"))
 
 
 STAGES = [
