@@ -15,8 +15,8 @@ in the word's length. The vocabulary is one with word ends: the last character
 of a word carries an end mark, white space is dropped and letters are lowered.
 
 Words repeat, so every worker remembers the ids of the words it met, and of the
-stretches between spaces that they stood in. Each memory holds a fixed number of
-entries and starts afresh when it is full. Texts are never cut.
+stretches between spaces that they stood in. Each memory holds a bounded number of
+entries and forgets those not asked for lately. Texts are never cut.
 
 Defined results: null counts as empty and has no tokens; special strings of the
 vocabulary in a text become their ids; repeated rows are encoded alike; an
@@ -34,21 +34,18 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carestack.llm.tables import whole_text
 
 WORD_END = "</w>"
 # One character for the word end inside the encoder; it isn't a byte character.
 END = "￿"
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 NEVER = 1 << 60
 # Ids leave the encoder as unsigned 32-bit integers, little-endian.
 ID_TYPE = np.dtype("<u4")
-# Characters of text whose ids are handed on at once.
-CHARACTERS_AT_ONCE = 4_000_000
 
 
 def byte_characters() -> list[str]:
@@ -60,16 +57,22 @@ def byte_characters() -> list[str]:
 
 
 class Memory(dict):
-    """What ``make`` gave for each of up to ``REMEMBERED`` keys."""
+    """What ``make`` gave for the keys met lately: the last ``REMEMBERED`` new
+    ones, and of those before them what has been asked for again."""
 
     def __init__(self, make: Callable):
         super().__init__()
         self.make = make
+        self.older: dict = {}
 
     def __missing__(self, key):
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        found = self[key] = self.make(key)
+        found = self.older.get(key)
+        if found is None:
+            found = self.make(key)
+        self[key] = found
         return found
 
 
@@ -165,37 +168,20 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def portions(column: pa.Array | pa.ChunkedArray) -> Iterator[list[str]]:
-    """The texts of a batch in lists of a bounded number of characters, one
-    text at least."""
-    held, size = [], 0
-    for value in column:
-        held.append(value.as_py())
-        size += len(held[-1])
-        if size >= CHARACTERS_AT_ONCE:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+def token_ids(text: str | Column, tokenizer_json: str, end: int | None = None) -> Column:
+    """The ids of a text, followed by ``end`` if it is given."""
+    last = np.array([] if end is None else [end], ID_TYPE)
 
-
-def encoded(docs: DataFrame, tokenizer_json: str, keep: Column, text_column: str = "text") -> DataFrame:
-    """``keep`` as ``doc`` with the ``ids`` of the text."""
-    rows = docs.select(keep.alias("doc"), whole_text(text_column).alias("_text"))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(texts: pa.Array) -> pa.Array:
         encoder = word_encoder(tokenizer_json)
-        for batch in batches:
-            at = 0
-            for texts in portions(batch.column("_text")):
-                ids = [encoder.encode(t) for t in texts]
-                ends = np.cumsum([0, *map(len, ids)])
-                values = np.concatenate(ids).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(at, len(ids)), lists], ["doc", "ids"])
-                at += len(ids)
-
-    return rows.mapInArrow(encode, T.StructType([rows.schema["doc"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+        parts, sizes = [last[:0]], [0]
+        for value in texts:
+            ids = encoder.encode(value.as_py())
+            parts += [ids, last]
+            sizes.append(len(ids) + len(last))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(parts).view(np.int32)))
+
+    return F.arrow_udf(encode, "array<int>")(whole_text(text))
 
 
 def decoded(ids: str | Column, tokenizer_json: str) -> Column:

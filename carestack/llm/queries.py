@@ -45,9 +45,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The BPE encoding of every document and what it decodes to, as digests."""
     vocabulary = tokenizer_json(WORD_VOCABULARY)
-    rows = bpe.encoded(documents(spark, folder), vocabulary, F.struct("doc_id"))
+    rows = documents(spark, folder).select("doc_id", bpe.token_ids("text", vocabulary).alias("ids"))
     return rows.select(
-        "doc.doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2(bpe.decoded("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
@@ -55,14 +55,10 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def token_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's token ids stand in the written files, as read
     back from them. Each document ends with an id of its own."""
-    docs, vocabulary = documents(spark, folder), tokenizer_json(WORD_VOCABULARY)
-
-    def tokens(part: DataFrame) -> DataFrame:
-        return bpe.encoded(part, vocabulary, F.struct("doc_id")).select("doc.doc_id", F.array_append("ids", F.lit(END_OF_DOCUMENT)).alias("ids"))
-
-    target = scratch_dir(spark, "token-files")
-    dictionary = token_files.trained_dictionary(tokens(token_files.sample_of(docs)))
-    token_files.write_token_files(tokens(docs), target, dictionary)
+    docs, target = documents(spark, folder), scratch_dir(spark, "token-files")
+    ids = bpe.token_ids("text", tokenizer_json(WORD_VOCABULARY), END_OF_DOCUMENT)
+    dictionary = token_files.trained_dictionary(token_files.sample_of(docs), ids)
+    token_files.write_token_files(docs, ids, target, dictionary)
     rows = token_files.read_token_files(spark, target)
     return rows.select("doc_id", "start", "n_tokens", F.col("crc32").alias("ids_crc32"))
 

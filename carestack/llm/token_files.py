@@ -18,8 +18,7 @@ shards under its hash, and a reader refuses any other.
 Tasks write their shards under names of their own. Only the manifest says which
 count, so what a lost or repeated task leaves behind is never read.
 
-Defined results: a document without ids has an empty frame; a null id array
-counts as empty; a null document id comes first and is read back as null;
+Defined results: a document without ids has an empty frame; a null document id comes first and is read back as null;
 repeated documents are stored as often as they occur; an empty table gives an
 empty manifest. Other columns are ignored.
 """
@@ -35,7 +34,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard as zstd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestack.llm.tables import saved
@@ -51,7 +50,7 @@ DICTIONARY_BYTES = 65_536
 LEVEL = 3
 READ_COLUMNS = ["doc_id", "start", "n_tokens", "crc32", "ids"]
 DOCUMENTS_AT_ONCE = 1_000
-FRAME_COLUMNS = ["doc_id", "n_tokens", "crc32", "frame"]
+FRAME_COLUMNS = ["n_tokens", "crc32", "frame"]
 MANIFEST = "shard string, documents bigint, tokens bigint, first_id bigint, last_id bigint"
 
 
@@ -61,10 +60,10 @@ def sample_of(docs: DataFrame, size: int = SAMPLE) -> DataFrame:
     return docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
 
 
-def trained_dictionary(tokens: DataFrame) -> bytes:
-    """A dictionary for documents like those of ``tokens``, a bounded sample.
-    Too few or too short samples for training serve as they are."""
-    samples = [np.array(row.ids or [], ID_TYPE).tobytes() for row in tokens.select("ids").collect()]
+def trained_dictionary(sample: DataFrame, ids: str | Column) -> bytes:
+    """A dictionary for documents like those of a bounded sample. Too few or
+    too short ones for training serve as they are."""
+    samples = [np.array(row.ids, ID_TYPE).tobytes() for row in sample.select((F.col(ids) if isinstance(ids, str) else ids).alias("ids")).collect()]
     samples = [s for s in samples if len(s) >= 8]
     if len(samples) < 100 or sum(map(len, samples)) < 10 * DICTIONARY_BYTES:
         return b"".join(samples)[:DICTIONARY_BYTES]
@@ -75,25 +74,23 @@ def _zstd(dictionary: bytes) -> dict:
     return {"dict_data": zstd.ZstdCompressionDict(dictionary)} if dictionary else {}
 
 
-def compressed(tokens: DataFrame, dictionary: bytes) -> DataFrame:
-    """The frame of every (doc_id, ids) row and what the index says of it."""
+def framed(ids: str | Column, dictionary: bytes) -> Column:
+    """The frame of a document's ids, and what the index says of them."""
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compress(lists: pa.Array) -> pa.Array:
         packer = zstd.ZstdCompressor(level=LEVEL, write_content_size=True, **_zstd(dictionary))
-        for batch in batches:
-            lists = batch.column("ids")
-            values = lists.values.to_numpy(zero_copy_only=False).astype(ID_TYPE)
-            edges = lists.offsets.to_numpy()
-            plain = [values[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-            sums, frames = pa.array(map(zlib.crc32, plain), pa.int64()), pa.array(map(packer.compress, plain), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(edges), pa.int64()), sums, frames], FRAME_COLUMNS)
+        values = lists.values.to_numpy(zero_copy_only=False).astype(ID_TYPE)
+        edges = lists.offsets.to_numpy()
+        plain = [values[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+        frames = pa.array(map(packer.compress, plain), pa.binary())
+        return pa.StructArray.from_arrays([pa.array(np.diff(edges), pa.int64()), pa.array(map(zlib.crc32, plain), pa.int64()), frames], FRAME_COLUMNS)
 
-    rows = tokens.select(F.col("doc_id").cast("bigint"), F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
-    return rows.mapInArrow(compress, "doc_id bigint, n_tokens bigint, crc32 bigint, frame binary")
+    return F.arrow_udf(compress, "n_tokens bigint, crc32 bigint, frame binary")(ids)
 
 
-def write_token_files(tokens: DataFrame, folder: str, dictionary: bytes) -> DataFrame:
-    """Writes (doc_id, ids) rows to a new ``folder`` and returns its manifest.
+def write_token_files(docs: DataFrame, ids: str | Column, folder: str, dictionary: bytes) -> DataFrame:
+    """Writes the ``ids`` of documents to a new ``folder`` and returns its
+    manifest. ``ids`` is never null.
 
     Frames are made before the sort, so only compressed ids are shuffled.
     """
@@ -127,7 +124,8 @@ def write_token_files(tokens: DataFrame, folder: str, dictionary: bytes) -> Data
     store.create_dir(root)
     with store.open_output_stream(f"{root}/{digest.hex()}.dictionary") as out:
         out.write(dictionary)
-    frames = saved(compressed(tokens, dictionary), "token-frames")
+    rows = docs.select(F.col("doc_id").cast("bigint"), framed(ids, dictionary).alias("made"))
+    frames = saved(rows.select("doc_id", "made.*"), "token-frames")
     ordered = frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "frame")
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(frames.sparkSession, folder)

@@ -17,8 +17,9 @@ SCHEMA = "doc_id bigint, ids array<int>, start string"
 def written(spark, rows):
     table = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA).repartition(5)
     folder = scratch_dir(spark, "token-files")
-    dictionary = token_files.trained_dictionary(token_files.sample_of(table))
-    return folder, token_files.write_token_files(table, folder, dictionary)
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    dictionary = token_files.trained_dictionary(token_files.sample_of(table), ids)
+    return folder, token_files.write_token_files(table, ids, folder, dictionary)
 
 
 def test_round_trip(spark):

@@ -83,8 +83,8 @@ def test_bpe_matches_merging_by_rank(odd):
     known = Tokenizer.from_str(vocabulary)
     known.no_padding()
     known.no_truncation()
-    for row in bpe.encoded(odd, vocabulary, F.struct("doc_id")).withColumn("decoded", bpe.decoded("ids", vocabulary)).collect():
-        ids = known.encode(ODD[row.doc.doc_id] or "", add_special_tokens=False).ids
+    for row in odd.select("doc_id", bpe.token_ids("text", vocabulary).alias("ids")).withColumn("decoded", bpe.decoded("ids", vocabulary)).collect():
+        ids = known.encode(ODD[row.doc_id] or "", add_special_tokens=False).ids
         assert row.ids == ids
         assert row.decoded == known.decode(ids, skip_special_tokens=False)
     encoder = bpe.WordEncoder(vocabulary)
@@ -227,6 +227,6 @@ def test_empty_tables(spark):
     assert exact_dedup.distinct_documents(docs).count() == 0
     assert near_dedup.without_near_copies(docs).count() == 0
     assert mixing.mixed(docs, (5, 2, 1)).count() == 0
-    assert bpe.encoded(docs, vocabulary, F.struct("doc_id")).count() == 0
+    assert docs.select(bpe.token_ids("text", vocabulary)).count() == 0
     assert repeated_spans.without_repeats(docs, F.struct("doc_id")).count() == 0
     assert licenses.scanned(docs, F.struct("doc_id")).count() == 0
