@@ -36,8 +36,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token ids, ready for training."""
-    rows = bpe.encoded(docs, tokenizer_json(WORD_VOCABULARY), F.struct("doc_id", "lang", "source"))
-    return rows.select("doc.*", F.size("ids").alias("n_tokens"), F.col("ids").alias("input_ids"))
+    rows = docs.select("doc_id", "lang", "source", bpe.token_ids("text", tokenizer_json(WORD_VOCABULARY)).alias("ids"))
+    return rows.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), F.col("ids").alias("input_ids"))
 
 
 STAGES = [
