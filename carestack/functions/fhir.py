@@ -97,8 +97,8 @@ def conditional_identifier(ref: Column, resource_type: str) -> Column:
 
 # Accepted layouts: a full date, or a full date and time with an optional
 # fraction, optionally followed by 'Z' or a numeric UTC offset.
-_TEMPORAL_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?)?$"
-_OFFSET_PATTERN = r"(Z|[+-]\d{2}:?\d{2})$"
+_TEMPORAL_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?)?\z"
+_OFFSET_PATTERN = r"(Z|[+-]\d{2}:?\d{2})\z"
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -15,6 +15,10 @@ from carestack.session import scratch_dir
 
 ENTRY_KEY = ["file_key", "loaded_at", "content_md5", "position"]
 
+RESOURCES_SCHEMA = (
+    "file_key string, loaded_at timestamp, content_md5 string, position int, resource_id string, resource variant, resource_type string"
+)
+
 
 def explode_resources(raw: DataFrame) -> DataFrame:
     """One row per element of each bundle's top-level ``entry`` array.
@@ -22,13 +26,17 @@ def explode_resources(raw: DataFrame) -> DataFrame:
     ``resource`` is the element's ``resource`` member; ``resource_type`` and
     ``resource_id`` are its ``resourceType`` and ``id`` when those are JSON
     strings. Nothing is deduplicated: a resource shipped in several files
-    appears once per file copy.
+    appears once per file copy. Bundles that were read entry by entry have
+    their entries in ``large_entries``.
     """
+    entries = fx.varray("bundle", "$.entry")
+    if "large_entries" in raw.columns:
+        entries = F.coalesce("large_entries", entries)
     exploded = raw.select(
         "file_key",
         "loaded_at",
         "content_md5",
-        F.posexplode(fx.varray("bundle", "$.entry")).alias("position", "entry"),
+        F.posexplode(entries).alias("position", "entry"),
     )
     # The resource is extracted in its own projection so that the lookups of
     # its type and id below read it instead of extracting it again.

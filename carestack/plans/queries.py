@@ -70,7 +70,7 @@ def _res_for_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_raw_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir)
+    return _raw(spark, data_dir).select(*raw.RAW_COLUMNS)
 
 
 def quarantine_malformed_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,18 +288,26 @@ def sync_schema(spark: SparkSession, data_dir: str, split: dt.datetime = DEFAULT
 # Intermediate
 
 
+# Resource types of claims, and of everything that has a cost.
+CLAIM = "ExplanationOfBenefit"
+COSTED = ("Encounter", "Procedure", "MedicationRequest", "Immunization", CLAIM)
+
+
 class _Staged:
     """Staging tables of one source folder, built lazily on first use.
 
     Jobs that combine several staging tables parse the bundles once: the
-    entries are written to the shared checkpoint folder, partitioned by
-    resource type, and every staging table reads its own type. Each job writes
-    afresh, so it always sees the files that are there when it starts.
+    entries of the resource ``types`` they read are written to the shared
+    checkpoint folder, partitioned by type, and every staging table reads its own.
+    Each job writes afresh, so it always sees the files that are there when it
+    starts. A job that reads one type writes nothing.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, stored: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, *types: str, stored: bool = True):
         self.res = _res_for_staging(spark, data_dir)
-        if stored:
+        if types:
+            self.res = nested.resources_of(self.res, *types)
+        if stored and len(types) != 1:
             path = scratch_dir(spark, "entries")
             self.res.write.partitionBy("resource_type").parquet(path)
             self.res = spark.read.schema(self.res.schema).parquet(path)
@@ -324,48 +332,48 @@ def _claims_enriched(s: _Staged) -> DataFrame:
 
 
 def int_reference_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Patient", "Encounter", "Condition", "Practitioner", "Organization", CLAIM)
     return enrich.int_reference_map(
         s.stg_patients, s.stg_encounters, s.stg_conditions, s.stg_providers, s.stg_organizations, s.stg_payers
     )
 
 
 def int_medication_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "MedicationRequest", "Condition")
     return enrich.int_medication_reasons(s.stg_medications, s.stg_conditions)
 
 
 def int_procedure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Procedure", "Condition")
     return enrich.int_procedure_reasons(s.stg_procedures, s.stg_conditions)
 
 
 def claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.claim_summary(_Staged(spark, data_dir).stg_claims_transactions)
+    return enrich.claim_summary(_Staged(spark, data_dir, CLAIM).stg_claims_transactions)
 
 
 def encounter_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Encounter", CLAIM)
     return enrich.encounter_costs(s.stg_encounters, s.stg_claims_transactions)
 
 
 def procedure_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Procedure", CLAIM)
     return enrich.procedure_costs(s.stg_procedures, s.stg_claims_transactions)
 
 
 def medication_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "MedicationRequest", CLAIM)
     return enrich.medication_costs(s.stg_medications, s.stg_claims_transactions)
 
 
 def immunization_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Immunization", CLAIM)
     return enrich.immunization_costs(s.stg_immunizations, s.stg_claims_transactions)
 
 
 def int_claims_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _claims_enriched(_Staged(spark, data_dir))
+    return _claims_enriched(_Staged(spark, data_dir, *COSTED))
 
 
 # ---------------------------------------------------------------------------
@@ -373,24 +381,24 @@ def int_claims_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_patients(spark: SparkSession, data_dir: str, as_of: dt.date = marts.DEFAULT_AS_OF) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Patient", *COSTED)
     return marts.dim_patients(s.stg_patients, _claims_enriched(s), as_of)
 
 
 def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.dim_provider(_Staged(spark, data_dir).stg_providers)
+    return marts.dim_provider(_Staged(spark, data_dir, "Practitioner").stg_providers)
 
 
 def dim_organization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.dim_organization(_Staged(spark, data_dir).stg_organizations)
+    return marts.dim_organization(_Staged(spark, data_dir, "Organization").stg_organizations)
 
 
 def dim_payer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.dim_payer(_Staged(spark, data_dir).stg_payers)
+    return marts.dim_payer(_Staged(spark, data_dir, CLAIM).stg_payers)
 
 
 def dim_encounter_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.dim_encounter_class(_Staged(spark, data_dir).stg_encounters)
+    return marts.dim_encounter_class(_Staged(spark, data_dir, "Encounter").stg_encounters)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,23 +414,23 @@ def _encounter_fact(s: _Staged) -> DataFrame:
 
 
 def fct_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _encounter_fact(_Staged(spark, data_dir))
+    return _encounter_fact(_Staged(spark, data_dir, "Encounter", CLAIM))
 
 
 def fct_medications(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "MedicationRequest", "Condition", CLAIM)
     reasons = enrich.int_medication_reasons(s.stg_medications, s.stg_conditions)
     return marts.fct_medications(s.stg_medications, reasons, _claims_enriched(s))
 
 
 def fct_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Procedure", "Condition", CLAIM)
     reasons = enrich.int_procedure_reasons(s.stg_procedures, s.stg_conditions)
     return marts.fct_procedures(s.stg_procedures, reasons, _claims_enriched(s))
 
 
 def fct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.fct_observations(_Staged(spark, data_dir).stg_observations)
+    return marts.fct_observations(_Staged(spark, data_dir, "Observation").stg_observations)
 
 
 # ---------------------------------------------------------------------------
@@ -434,7 +442,7 @@ def patient_summary(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 
 def encounter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Encounter", CLAIM)
     return analytics.encounter_volume(_encounter_fact(s), marts.dim_encounter_class(s.stg_encounters))
 
 
@@ -448,7 +456,7 @@ def encounter_volume_from_bundles(spark: SparkSession, data_dir: str) -> DataFra
     """
     # Two staging tables only: a lazy plan that reads the bundles twice is
     # cheaper than persisting every entry, and writes nothing.
-    s = _Staged(spark, data_dir, stored=False)
+    s = _Staged(spark, data_dir, "Encounter", CLAIM, stored=False)
     fact = _encounter_fact(s).where(F.col("encounter_class").isNotNull())
     code = F.col("encounter_class")
     name = None
@@ -471,19 +479,19 @@ def monthly_trends(spark: SparkSession, data_dir: str, year: int = analytics.DEF
 
 
 def provider_performance(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Encounter", "Practitioner", "Organization", CLAIM)
     return analytics.provider_performance(
         _encounter_fact(s), marts.dim_provider(s.stg_providers), marts.dim_organization(s.stg_organizations), k
     )
 
 
 def payer_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Encounter", CLAIM)
     return analytics.payer_analysis(_encounter_fact(s), marts.dim_payer(s.stg_payers))
 
 
 def payer_analysis_linked(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Encounter", CLAIM)
     links = analytics.encounter_payers(staging.latest_claims(s.res), s.stg_payers)
     return analytics.payer_analysis_linked(_encounter_fact(s), links, marts.dim_payer(s.stg_payers))
 
@@ -495,14 +503,18 @@ def top_medications(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 def busiest_patient(spark: SparkSession, data_dir: str) -> str:
     """Patient with the most encounters (ties: smallest id), the default
     subject of the per-patient reports; one aggregate, one row returned."""
-    enc = _Staged(spark, data_dir).stg_encounters.where(F.col("patient").isNotNull())
-    row = enc.groupBy("patient").count().orderBy(F.col("count").desc(), F.col("patient").asc()).first()
+    return _busiest(_Staged(spark, data_dir, "Encounter").stg_encounters)
+
+
+def _busiest(encounters: DataFrame) -> str:
+    counts = encounters.where(F.col("patient").isNotNull()).groupBy("patient").count()
+    row = counts.orderBy(F.col("count").desc(), F.col("patient").asc()).first()
     return row["patient"] if row else ""
 
 
 def patient_visit_history(spark: SparkSession, data_dir: str, patient_id: str | None = None) -> DataFrame:
-    s = _Staged(spark, data_dir)
-    pid = F.lit(patient_id if patient_id is not None else busiest_patient(spark, data_dir))
+    s = _Staged(spark, data_dir, "Patient", "Practitioner", "Organization", *COSTED)
+    pid = F.lit(patient_id if patient_id is not None else _busiest(s.stg_encounters))
     return analytics.patient_visit_history(
         _encounter_fact(s),
         marts.dim_patients(s.stg_patients, _claims_enriched(s)),
@@ -515,8 +527,8 @@ def patient_visit_history(spark: SparkSession, data_dir: str, patient_id: str |
 
 
 def patient_visit_history_linked(spark: SparkSession, data_dir: str, patient_id: str | None = None) -> DataFrame:
-    s = _Staged(spark, data_dir)
-    pid = F.lit(patient_id if patient_id is not None else busiest_patient(spark, data_dir))
+    s = _Staged(spark, data_dir, "Patient", "Practitioner", "Organization", *COSTED)
+    pid = F.lit(patient_id if patient_id is not None else _busiest(s.stg_encounters))
     payer_links = analytics.encounter_payers(staging.latest_claims(s.res), s.stg_payers)
     fact = analytics.linked_encounters(
         _encounter_fact(s).where(F.col("patient_id") == pid),
@@ -545,7 +557,7 @@ def patient_lab_results(spark: SparkSession, data_dir: str, patient_id: str | No
 
 
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    s = _Staged(spark, data_dir)
+    s = _Staged(spark, data_dir, "Patient", "Condition", "Observation", "Practitioner", "Organization", *COSTED)
     enriched = _claims_enriched(s)
     return {
         "dim_patients": marts.dim_patients(s.stg_patients, enriched),

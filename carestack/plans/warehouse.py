@@ -7,16 +7,15 @@ Layout under a root folder (any Hadoop-compatible path)::
     raw/resources          one row per entry, partitioned by resource_type
     raw/loads              load times that each ingest run covered
     raw/merged_loads       the runs that staging has taken in
-    staging/<table>/v<n>   versions of each staging table
+    staging/<table>        each staging table in hash buckets, see ``buckets``
     intermediate/<table>   rebuilt each run
     marts/<table>          rebuilt each run
     tests/failures/<test>  failing rows of the declared tests
     receipts               publish receipts
 
-Parquet has no in-place update, so a merged staging table is written as a
-new version directory next to the one being read and becomes current only
-after the write commits (Spark's ``_SUCCESS`` marker). A job that dies half
-way leaves an uncommitted folder that is ignored; rerunning it is safe. Every
+Parquet has no in-place update, so a merge writes the buckets it changes next to
+those being read and then adds a version of the table that names them. A job that
+dies half way leaves files that no version names; rerunning it is safe. Every
 written table also cuts the lineage of the next step, so a lost executor
 recomputes at most one step.
 """
@@ -31,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestack.operators import enrich, incremental, marts, nested, quality, staging
+from carestack.plans.buckets import BucketedTable
 from carestack.session import scratch_dir
 from carestack.sources import files, landing, raw
 
@@ -87,17 +87,13 @@ class _Files:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def children(self, path: str) -> list[str]:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
 
 @dataclass
 class Warehouse:
     spark: SparkSession
     root: str
+    # Buckets of each staging table; a table keeps the number it began with.
+    buckets: int = 16
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -120,30 +116,14 @@ class Warehouse:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(*parts))
 
-    # -- versioned staging tables ------------------------------------------
+    # -- staging tables ------------------------------------------------------
 
-    def _versions(self, table: str) -> list[int]:
-        out = []
-        for name in self.files.children(self.path("staging", table)):
-            if name.startswith("v") and name[1:].isdigit() and self.files.exists(self.path("staging", table, name, "_SUCCESS")):
-                out.append(int(name[1:]))
-        return sorted(out)
+    def staging_table(self, table: str) -> BucketedTable:
+        key = staging.PART_OF.get(table, staging.STAGING_KEYS[table])
+        return BucketedTable(self.spark, self.path("staging", table), key, self.buckets)
 
     def current_staging(self, table: str) -> DataFrame | None:
-        versions = self._versions(table)
-        if not versions:
-            return None
-        return self.spark.read.parquet(self.path("staging", table, f"v{versions[-1]:06d}"))
-
-    def write_staging(self, df: DataFrame, table: str) -> str:
-        versions = self._versions(table)
-        taken = set(self.files.children(self.path("staging", table)))
-        n = (versions[-1] + 1) if versions else 1
-        while f"v{n:06d}" in taken:
-            n += 1
-        target = self.path("staging", table, f"v{n:06d}")
-        df.write.mode("errorifexists").parquet(target)
-        return target
+        return self.staging_table(table).read()
 
 
 # ---------------------------------------------------------------------------
@@ -156,31 +136,34 @@ def ingest(wh: Warehouse, rows: DataFrame) -> DataFrame:
     already present (by file key, load time and content hash) are skipped, so
     rerunning on the same input adds nothing. Returns the raw rows added by
     this call."""
-    new_raw = raw.ingest_raw_bundles(rows)
-    new_bad = raw.quarantine_malformed_bundles(rows)
-    if wh.has("raw", "fhir_bundles"):
-        new_raw = new_raw.join(wh.read("raw", "fhir_bundles").select(*raw.ROW_KEY), raw.ROW_KEY, "left_anti")
-    if wh.has("raw", "quarantine"):
-        new_bad = new_bad.join(wh.read("raw", "quarantine").select(*raw.ROW_KEY), raw.ROW_KEY, "left_anti")
-    # The new rows are written to a scratch table first, so the appends below
-    # read a fixed input instead of re-deriving it from the table they grow.
+    # Literals, so that only files with these load times are opened below.
+    first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    in_span = F.col("loaded_at").between(F.lit(first), F.lit(last))
+    new = raw.loaded_rows(rows)
+    for table in ("fhir_bundles", "quarantine"):
+        if wh.has("raw", table):
+            new = new.join(wh.read("raw", table).where(in_span).select(*raw.ROW_KEY), raw.ROW_KEY, "left_anti")
+    # The new rows are parsed and written to a scratch table first, so the
+    # appends below read a fixed input instead of the tables they grow.
     batch_dir = scratch_dir(wh.spark, "ingest-batch")
-    new_raw.write.parquet(batch_dir)
-    added = wh.spark.read.parquet(batch_dir)
+    new.write.parquet(batch_dir)
+    batch = wh.spark.read.schema(new.schema).parquet(batch_dir)
+    added = raw.with_bundle_facts(batch.where(F.col("bundle").isNotNull()))
     # The raw table comes last: until a row stands there, it counts as new, so
     # a run that broke off is made up for by the next one. Entries that the
     # broken run did write are left alone.
     missing = added
     if wh.has("raw", "resources"):
-        span = added.agg(F.min("loaded_at").alias("a"), F.max("loaded_at").alias("b")).first()
-        there = wh.read("raw", "resources").where(F.col("loaded_at").between(F.lit(span["a"]), F.lit(span["b"])))
-        missing = added.join(there.select(*raw.ROW_KEY), raw.ROW_KEY, "left_anti")
+        missing = added.join(_resources(wh).where(in_span).select(*raw.ROW_KEY), raw.ROW_KEY, "left_anti")
     nested.explode_resources(missing).write.mode("append").partitionBy("resource_type").parquet(
         wh.path("raw", "resources")
     )
-    new_bad.write.mode("append").parquet(wh.path("raw", "quarantine"))
+    batch.where(F.col("bundle").isNull()).select(*raw.ROW_KEY, "n_chars", "reason").write.mode("append").parquet(
+        wh.path("raw", "quarantine")
+    )
     loads = added.agg(F.min("loaded_at").alias("first_at")).where("first_at IS NOT NULL")
     loads.withColumn("load", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(wh.path("raw", "loads"))
+    added = added.select(*raw.RAW_COLUMNS)
     added.write.mode("append").parquet(wh.path("raw", "fhir_bundles"))
     return added
 
@@ -208,8 +191,9 @@ def read_ledger(wh: Warehouse) -> DataFrame:
 # Staging
 
 
-def _resources(wh: Warehouse, resource_type: str) -> DataFrame:
-    return wh.read("raw", "resources").where(F.col("resource_type") == F.lit(resource_type))
+def _resources(wh: Warehouse) -> DataFrame:
+    """All entries. The schema is given, as there may be no file yet."""
+    return wh.spark.read.schema(nested.RESOURCES_SCHEMA).parquet(wh.path("raw", "resources"))
 
 
 def _merge_payers(current: DataFrame, delta: DataFrame) -> DataFrame:
@@ -221,13 +205,43 @@ def _merge_payers(current: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def refresh_staging(wh: Warehouse) -> DataFrame:
+def _merge(wh: Warehouse, name: str, source: DataFrame) -> tuple[int, int]:
+    """Upserts what ``source`` holds of a staging table, reading and rewriting
+    only the buckets it changes. Returns the numbers of new and changed keys."""
+    table, key, owner = wh.staging_table(name), staging.STAGING_KEYS[name], staging.PART_OF.get(name)
+    path = scratch_dir(wh.spark, "delta")
+    staging.STAGING_BUILDERS[name](source).write.parquet(path)
+    delta = wh.spark.read.parquet(path)
+    buckets = table.touched(source.select("resource_id").where("resource_id IS NOT NULL") if owner else delta.select(key))
+    current = table.read(buckets)
+    changed = incremental.changed_rows(delta, current)
+    counts = incremental.merge_counts(current, changed, key).first()
+    inserted, updated = counts["rows_inserted"] or 0, counts["rows_updated"] or 0
+    if [(f.name, f.dataType) for f in current.schema] != [(f.name, f.dataType) for f in delta.schema]:
+        # A column has come, gone or changed its type: every bucket follows.
+        buckets, current = None, table.read()
+    elif not owner:
+        buckets = table.touched(changed.select(key))
+        current = table.read(buckets)
+        delta = delta.where(table.bucket_of(key).isin(buckets))
+    if buckets != []:
+        if owner:
+            merged = incremental.replace_parts(current, delta, source.select("resource_id"), owner)
+        elif name == "stg_payers":
+            merged = _merge_payers(current, delta)
+        else:
+            merged = incremental.sync_schema(current, delta, key)
+        table.write(merged, buckets)
+    return inserted, updated
+
+
+def refresh_staging(wh: Warehouse, rebuild: bool = True) -> DataFrame:
     """Incremental staging run. Merged tables take in the resources loaded
     from the oldest load time on that ingest has added since the last run, and
-    upsert them by id into a new version. Older copies can't replace those, so
-    the result is that of a full build in whatever order the rows arrived. The
-    four rebuilt tables are recomputed from all resources. Returns
-    (table_name, mode, rows_inserted, rows_updated) per table."""
+    upsert them by id. Older copies can't replace those, so the result is that of
+    a full build in whatever order the rows arrived. Four tables are rebuilt from
+    all resources, or merged as well without ``rebuild``; they end up the same.
+    Returns (table_name, mode, rows_inserted, rows_updated) per table."""
     reports = []
     loads = wh.read("raw", "loads")
     if wh.has("raw", "merged_loads"):
@@ -235,31 +249,18 @@ def refresh_staging(wh: Warehouse) -> DataFrame:
     # A literal, so that the filter reaches the Parquet scan.
     since = loads.agg(F.min("first_at")).first()[0]
     for name, build in staging.STAGING_BUILDERS.items():
-        source = _resources(wh, STAGING_SOURCE_TYPE[name])
+        source = _resources(wh).where(F.col("resource_type") == F.lit(STAGING_SOURCE_TYPE[name]))
         current = wh.current_staging(name)
-        if name in staging.REBUILT_TABLES or current is None:
+        if current is None or (rebuild and name in staging.REBUILT_TABLES):
+            mode, inserted, updated = "rebuild", 0, 0
             table = build(source)
-            mode = "rebuild"
-            counts = wh.spark.createDataFrame([], "rows_inserted bigint, rows_updated bigint")
             if current is not None:
-                counts = incremental.merge_counts(current, table, staging.STAGING_KEYS[name])
-            wh.write_staging(table, name)
-        elif since is None:
-            reports.append((name, "merge", 0, 0))
-            continue
+                counts = incremental.merge_counts(current, table, staging.STAGING_KEYS[name]).first()
+                inserted, updated = counts["rows_inserted"] or 0, counts["rows_updated"] or 0
+            wh.staging_table(name).write(table)
         else:
-            key = staging.STAGING_KEYS[name]
-            source = source.where(F.col("loaded_at") >= F.lit(since))
-            delta = build(source)
-            counts = incremental.merge_counts(current, incremental.changed_rows(delta, current), key)
             mode = "merge"
-        c = counts.first()
-        inserted, updated = ((c["rows_inserted"] or 0), (c["rows_updated"] or 0)) if c else (0, 0)
-        if mode == "merge" and name in staging.PART_OF:
-            wh.write_staging(incremental.replace_parts(current, delta, source.select("resource_id"), staging.PART_OF[name]), name)
-        elif mode == "merge" and inserted + updated > 0:
-            merged = _merge_payers(current, delta) if name == "stg_payers" else incremental.sync_schema(current, delta, key)
-            wh.write_staging(merged, name)
+            inserted, updated = (0, 0) if since is None else _merge(wh, name, source.where(F.col("loaded_at") >= F.lit(since)))
         reports.append((name, mode, inserted, updated))
     # Last, so that a run that broke off is made up for by the next one.
     loads.select("load").write.mode("append").parquet(wh.path("raw", "merged_loads"))

@@ -82,6 +82,47 @@ def _readable(text: Column) -> Column:
     return F.is_valid_utf8(text) & ~_breaks_out(text)
 
 
+# From this size on, a text may not fit a single variant, which holds 128 MiB.
+LARGE_TEXT = 64 << 20
+
+# Members of a bundle besides its entries.
+BUNDLE_MEMBERS = [
+    "resourceType",
+    "id",
+    "meta",
+    "implicitRules",
+    "language",
+    "identifier",
+    "type",
+    "timestamp",
+    "total",
+    "link",
+    "signature",
+]
+
+
+def _large_parts(text: Column) -> Column:
+    """A large text as a struct: one variant per bundle member and an array of
+    one variant per entry, read in a single pass. Members unknown to bundles are
+    left out, and an ``entry`` that is no array counts as malformed."""
+    members = ", ".join(f"{m} variant" for m in BUNDLE_MEMBERS)
+    return F.from_json(text, f"{members}, entry array<variant>, _bad string", {"columnNameOfCorruptRecord": "_bad"})
+
+
+def _large_is_object(text: Column) -> Column:
+    """Whether a text of any size is one JSON object without repeated root
+    keys. A text that closes the array around it and goes on would give both
+    arrays the same length."""
+    keys = F.json_object_keys(text)
+    return (
+        text.rlike(r"^[ \t\r\n]*\{")
+        & F.is_valid_utf8(text)
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & (F.json_array_length(_wrapped(text)) == 2)
+        & (F.size(keys) == F.size(F.array_distinct(keys)))
+    )
+
+
 def _checked(wrapped: Column) -> Column:
     single = (F.try_variant_get(wrapped, "$[1]", "int") == F.lit(0)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
@@ -123,12 +164,19 @@ def parse_bundles(rows: DataFrame) -> DataFrame:
         F.octet_length("bundle_data").cast("bigint").alias("n_bytes"),
         "bundle_data",
     )
-    return wrapped.select(
+    # A text too large for one variant is read entry by entry.
+    too_large = F.col("_wrapped").isNull() & (F.col("n_bytes") >= F.lit(LARGE_TEXT))
+    text = F.col("bundle_data")
+    parts = wrapped.withColumn("_parts", F.when(too_large & _large_is_object(text), _large_parts(text)))
+    whole = F.col("_parts._bad").isNull()
+    members = F.try_parse_json(F.to_json(F.struct(*[F.col(f"_parts.{m}") for m in BUNDLE_MEMBERS])))
+    return parts.select(
         "file_key",
         "loaded_at",
         "s3_last_modified",
         "content_md5",
-        _checked(F.col("_wrapped")).alias("bundle"),
+        F.coalesce(_checked(F.col("_wrapped")), F.when(F.col("_parts").isNotNull() & whole, members)).alias("bundle"),
+        F.when(whole, F.col("_parts.entry")).alias("large_entries"),
         "n_bytes",
         "bundle_data",
     )
@@ -136,13 +184,14 @@ def parse_bundles(rows: DataFrame) -> DataFrame:
 
 def with_bundle_facts(parsed: DataFrame) -> DataFrame:
     """Adds ``is_bundle``, ``entry_count`` and ``record_count`` to parsed rows."""
-    entry_count = F.coalesce(F.array_size(varray("bundle", "$.entry")).cast("bigint"), F.lit(0).cast("bigint"))
+    entry_count = F.coalesce(F.array_size("large_entries"), F.array_size(varray("bundle", "$.entry")), F.lit(0)).cast("bigint")
     return parsed.select(
         "file_key",
         "loaded_at",
         "s3_last_modified",
         "content_md5",
         "bundle",
+        "large_entries",
         F.coalesce(vget("bundle", "$.resourceType") == F.lit("Bundle"), F.lit(False)).alias("is_bundle"),
         entry_count.alias("entry_count"),
         entry_count.alias("record_count"),
@@ -150,6 +199,21 @@ def with_bundle_facts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def loaded_rows(rows: DataFrame) -> DataFrame:
+    """Every distinct (file_key, loaded_at, text), parsed once. Rows that don't
+    parse have no ``bundle``, but a ``reason`` and their number of characters."""
+    bad, text = F.col("bundle").isNull(), F.col("bundle_data")
+    return parse_bundles(rows).select(
+        *ROW_KEY,
+        "s3_last_modified",
+        "bundle",
+        "large_entries",
+        "n_bytes",
+        F.when(bad, F.char_length(text).cast("bigint")).alias("n_chars"),
+        F.when(bad, malformed_reason(text)).alias("reason"),
+    ).dropDuplicates(ROW_KEY)
+
+
 def good_bundles(rows: DataFrame) -> DataFrame:
     """Parsed rows, exact repeats still present.
 
@@ -167,11 +231,14 @@ def ingest_raw_bundles(rows: DataFrame) -> DataFrame:
     """The typed raw table: one row per distinct parsable (file_key,
     loaded_at, text).
 
+    A text too large for one variant has its entries in ``large_entries`` and
+    the bundle's other members in ``bundle``.
+
     The text is hashed and parsed before the shuffle, so only the compact
     variant travels, and exact repeats are merged map-side by the partial
     aggregate behind ``dropDuplicates``.
     """
-    return ingest_raw_bundles_with_size(rows).select(*RAW_COLUMNS)
+    return ingest_raw_bundles_with_size(rows).select(*RAW_COLUMNS, "large_entries")
 
 
 def ingest_raw_bundles_with_size(rows: DataFrame) -> DataFrame:
@@ -186,18 +253,8 @@ def quarantine_malformed_bundles(rows: DataFrame) -> DataFrame:
     """Rows whose text does not parse, once per distinct (file_key,
     loaded_at, text), with the reason and the text length.
 
-    The reason is computed only for rows that failed, and the filter sits
-    after the deduplicating aggregate so that it is not pushed onto the
-    parse (which would then run once more inside the filter).
+    The filter sits after the deduplicating aggregate so that it is not pushed
+    onto the parse (which would then run once more inside the filter).
     """
-    parsed = parse_bundles(rows)
-    bad = F.col("bundle").isNull()
-    flagged = parsed.select(
-        "file_key",
-        "loaded_at",
-        "content_md5",
-        bad.alias("_bad"),
-        F.when(bad, F.char_length("bundle_data").cast("bigint")).alias("n_chars"),
-        F.when(bad, malformed_reason(F.col("bundle_data"))).alias("reason"),
-    )
-    return flagged.dropDuplicates(ROW_KEY).where(F.col("_bad")).drop("_bad")
+    bad = loaded_rows(rows).where(F.col("reason").isNotNull())
+    return bad.select(*ROW_KEY, "n_chars", "reason")
