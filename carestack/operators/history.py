@@ -26,10 +26,17 @@ def patient_versions(res: DataFrame, earlier: DataFrame | None = None) -> DataFr
     return latest_by_key(copies, ["id", "loaded_at"], F.col(COPY))
 
 
-def dated(versions: DataFrame) -> DataFrame:
-    """The versions with their time of validity. The window of one patient
-    holds a row per load, however often a load repeats the patient."""
+def with_validity(versions: DataFrame) -> DataFrame:
+    """The versions with ``valid_to``, the time of the patient's next one. The
+    window of one patient holds a row per load, however often a load repeats it."""
     following = F.lead("loaded_at").over(Window.partitionBy("id").orderBy("loaded_at"))
-    fields = [c for c in versions.columns if c not in ("loaded_at", COPY)]
-    rows = versions.select(*fields, F.col("loaded_at").alias("valid_from"), following.alias("valid_to"))
+    return versions.withColumn("valid_to", following)
+
+
+def dated(versions: DataFrame) -> DataFrame:
+    """The versions with their time of validity, as reports read them."""
+    if "valid_to" not in versions.columns:
+        versions = with_validity(versions)
+    fields = [c for c in versions.columns if c not in ("loaded_at", "valid_to", COPY)]
+    rows = versions.select(*fields, F.col("loaded_at").alias("valid_from"), "valid_to")
     return rows.withColumn("is_current", F.col("valid_to").isNull())

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestack.operators import analytics, bundles, enrich, history, incremental, marts, monitoring, nested, quality, staging
+from carestack.operators import analytics, bundles, enrich, incremental, marts, monitoring, nested, outcomes, quality, staging
 from carestack.plans import publish
 from carestack.session import scratch_dir
 from carestack.sources import landing, raw
@@ -119,13 +119,6 @@ def model_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.model_health(transform_runs(spark, data_dir))
 
 
-def snapshot_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes every version of every patient record and returns them dated."""
-    target = scratch_dir(spark, "patient-versions")
-    history.patient_versions(_res_for_staging(spark, data_dir)).write.parquet(target)
-    return history.dated(spark.read.parquet(target))
-
-
 # ---------------------------------------------------------------------------
 # Bundle transforms
 
@@ -552,6 +545,22 @@ def patient_lab_results(spark: SparkSession, data_dir: str, patient_id: str | No
     return analytics.patient_lab_results(fct_observations(spark, data_dir), pid)
 
 
+def hospital_readmissions(spark: SparkSession, data_dir: str, days: int = outcomes.READMISSION_DAYS) -> DataFrame:
+    return outcomes.hospital_readmissions(_Staged(spark, data_dir, "Encounter").stg_encounters, days)
+
+
+def condition_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _Staged(spark, data_dir, "Condition", "Encounter", CLAIM)
+    return outcomes.condition_cohorts(s.stg_conditions, _encounter_fact(s))
+
+
+def disease_prevalence(spark: SparkSession, data_dir: str, as_of: dt.date = outcomes.DEFAULT_AS_OF) -> DataFrame:
+    """Needs no costs, so the patient dimension is built without them."""
+    s = _Staged(spark, data_dir, "Condition", "Patient")
+    patients = s.stg_patients.select(F.col("id").alias("patient_id"), F.col("deathdate").isNull().alias("is_alive"))
+    return outcomes.disease_prevalence(s.stg_conditions, patients, as_of)
+
+
 # ---------------------------------------------------------------------------
 # Quality
 

@@ -7,7 +7,9 @@ Layout under a root folder (any Hadoop-compatible path)::
     raw/resources          one row per entry, partitioned by resource_type
     raw/loads              load times that each ingest run covered
     raw/merged_loads       the runs that staging has taken in
+    raw/versioned_loads    the runs that the patient history has taken in
     staging/<table>        each staging table in hash buckets, see ``buckets``
+    history/patients       every version of every patient, in hash buckets
     intermediate/<table>   rebuilt each run
     marts/<table>          rebuilt each run
     tests/failures/<test>  failing rows of the declared tests
@@ -29,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestack.operators import enrich, incremental, marts, nested, quality, staging
+from carestack.operators import enrich, history, incremental, marts, nested, quality, staging
 from carestack.plans.buckets import BucketedTable
 from carestack.session import scratch_dir
 from carestack.sources import files, landing, raw
@@ -205,6 +207,15 @@ def _merge_payers(current: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def _new_loads(wh: Warehouse, taken_in: str) -> tuple[DataFrame, dt.datetime | None]:
+    """The ingest runs not yet in the log ``taken_in``, and their oldest load
+    time. It is a literal, so that a filter on it reaches the Parquet scan."""
+    loads = wh.read("raw", "loads")
+    if wh.has("raw", taken_in):
+        loads = loads.join(wh.read("raw", taken_in), "load", "left_anti")
+    return loads, loads.agg(F.min("first_at")).first()[0]
+
+
 def _merge(wh: Warehouse, name: str, source: DataFrame) -> tuple[int, int]:
     """Upserts what ``source`` holds of a staging table, reading and rewriting
     only the buckets it changes. Returns the numbers of new and changed keys."""
@@ -243,11 +254,7 @@ def refresh_staging(wh: Warehouse, rebuild: bool = True) -> DataFrame:
     all resources, or merged as well without ``rebuild``; they end up the same.
     Returns (table_name, mode, rows_inserted, rows_updated) per table."""
     reports = []
-    loads = wh.read("raw", "loads")
-    if wh.has("raw", "merged_loads"):
-        loads = loads.join(wh.read("raw", "merged_loads"), "load", "left_anti")
-    # A literal, so that the filter reaches the Parquet scan.
-    since = loads.agg(F.min("first_at")).first()[0]
+    loads, since = _new_loads(wh, "merged_loads")
     for name, build in staging.STAGING_BUILDERS.items():
         source = _resources(wh).where(F.col("resource_type") == F.lit(STAGING_SOURCE_TYPE[name]))
         current = wh.current_staging(name)
@@ -267,6 +274,25 @@ def refresh_staging(wh: Warehouse, rebuild: bool = True) -> DataFrame:
     return wh.spark.createDataFrame(reports, "table_name string, mode string, rows_inserted bigint, rows_updated bigint")
 
 
+def refresh_patient_history(wh: Warehouse) -> DataFrame:
+    """Adds the versions of newly loaded patient records to the stored history,
+    closes those they follow, and returns the history. A load that arrives late
+    splits the version it falls into. Only the buckets of loaded patients are
+    rewritten, and a rerun adds nothing."""
+    table = BucketedTable(wh.spark, wh.path("history", "patients"), "id", wh.buckets)
+    loads, since = _new_loads(wh, "versioned_loads")
+    if since is not None or table.version() is None:
+        new = _resources(wh).where(F.col("resource_type") == "Patient").where(F.lit(since).isNull() | (F.col("loaded_at") >= F.lit(since)))
+        buckets = earlier = None
+        if table.version() is not None:
+            buckets = table.touched(new.select("resource_id"))
+            earlier = table.read(buckets).drop("valid_to")
+        if buckets != []:
+            table.write(history.with_validity(history.patient_versions(new, earlier)), buckets)
+        loads.select("load").write.mode("append").parquet(wh.path("raw", "versioned_loads"))
+    return history.dated(table.read())
+
+
 def staging_tables(wh: Warehouse) -> dict[str, DataFrame]:
     out = {}
     for name in staging.STAGING_BUILDERS:
@@ -418,6 +444,17 @@ def full_transform_run_from_sources(spark: SparkSession, data_dir: str) -> DataF
     return full_transform_run(_fresh(spark, "full-run"), _rows(spark, data_dir))
 
 
+def patient_history_from_sources(spark: SparkSession, data_dir: str, split: dt.datetime | None = None) -> DataFrame:
+    """The stored history after two runs: rows loaded before ``split`` (default
+    1 May 2026), then the rest."""
+    split = split or dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    wh, rows = _fresh(spark, "patient-history"), _rows(spark, data_dir)
+    for part in (rows.where(F.col("loaded_at") < F.lit(split)), rows.where(F.col("loaded_at") >= F.lit(split))):
+        ingest(wh, part)
+        refresh_patient_history(wh)
+    return refresh_patient_history(wh)
+
+
 def layer_row_counts_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _fresh(spark, "layer-counts")
     ingest(wh, _rows(spark, data_dir))

@@ -1,6 +1,9 @@
 """Dated versions of patient records."""
 
 from carestack.operators import history, nested, staging
+from carestack.plans.buckets import BucketedTable
+from carestack.plans.warehouse import Warehouse, ingest, refresh_patient_history
+from carestack.session import scratch_dir
 from carestack.sources import raw
 from conftest import bundle, key, rows
 
@@ -44,3 +47,16 @@ def test_current_versions_are_the_staging_table(spark):
     current = history.dated(history.patient_versions(res)).where("is_current")
     staged = staging.stg_patients(res).withColumnRenamed("loaded_at", "valid_from")
     assert staged.exceptAll(current.select(*staged.columns)).count() == 0 and staged.count() == current.count()
+
+
+def test_stored_history_takes_in_loads_in_any_order(spark):
+    wh = Warehouse(spark, scratch_dir(spark, "test-history"), buckets=4)
+    for k in (3, 0, 1, 4, 2):
+        ingest(wh, rows(spark, LOADS[k]))
+        refresh_patient_history(wh)
+    versions = BucketedTable(spark, wh.path("history", "patients"), "id", 4)
+    before = versions.versions()
+    found = refresh_patient_history(wh)
+    whole = history.dated(history.patient_versions(_resources(rows(spark, *LOADS))))
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))
+    assert versions.versions() == before
