@@ -45,7 +45,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -185,18 +185,22 @@ def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
 def candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) of different texts that may be linked, from their doc_id,
     buckets and sketch, and the members (bucket, doc_id) of crowded buckets,
-    where some pairs weren't compared."""
+    where some pairs weren't compared. ``central`` pairs hold the member of a
+    bucket that meets the most others."""
     places = texts.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = saved(places.groupBy("bucket").count().where("count > 1"), "near-buckets")
     ranks = saved(places.join(shared, "bucket").groupBy("doc_id").agg(F.sum("count").alias("rank"), F.collect_list("bucket").alias("buckets")), "near-ranks")
     members = ranks.join(texts.select("doc_id", "sketch"), "doc_id").select(F.explode("buckets").alias("bucket"), "rank", "doc_id", "sketch")
     members = saved(members, "near-members")
-    member = F.struct("doc_id", "sketch")
+    member = F.struct("rank", "doc_id", "sketch")
     chosen = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES))).agg(F.max_by(member, F.struct("rank", "doc_id")).alias("x"), F.max_by(member, F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")).alias("y"))
     chosen = saved(chosen.select("bucket", F.explode(F.array_distinct(F.array("x", "y"))).alias("other")), "near-chosen")
+    place = F.struct("other.rank", "other.doc_id")
+    chosen = chosen.withColumn("central", place == F.max(place).over(Window.partitionBy("bucket")))
     pairs = members.join(chosen, "bucket").where(F.col("doc_id") != F.col("other.doc_id"))
     near = pairs.where(agreement("sketch", "other.sketch") >= CLEARLY_APART)
-    near = near.select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct()
+    near = near.select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b"), "central")
+    near = saved(near.groupBy("a", "b").agg(F.bool_or("central").alias("central")), "near-candidates")
     crowded = shared.join(chosen.groupBy("bucket").agg(F.count(F.lit(1)).alias("chosen")), "bucket").where("count > chosen + 1")
     return near, members.join(crowded, "bucket", "left_semi").select("bucket", "doc_id")
 
@@ -265,7 +269,13 @@ def near_classes(docs: DataFrame) -> DataFrame:
     firsts = saved(rows.groupBy("key").agg(F.min("doc_id").alias("first")), "near-firsts")
     texts = rows.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     pairs, crowded = candidates(texts)
-    classes = connected(links(docs, pairs))
+    # Copies of one text meet their central one first; other pairs are compared
+    # only where that hasn't put them into one class.
+    classes = saved(connected(links(docs, pairs.where("central").drop("central"))), "near-first-classes")
+    a, b = (classes.select(F.col("node").alias(c), F.col("class").alias(f"class_{c}")) for c in "ab")
+    apart = pairs.where("NOT central").join(a, "a", "left").join(b, "b", "left").where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b"))
+    known = classes.select(F.col("node").alias("a"), F.col("class").alias("b"))
+    classes = connected(links(docs, apart.select("a", "b")).unionByName(known))
     joined = connected(missed(docs, crowded, classes)).select(F.col("node").alias("part"), F.col("class").alias("whole"))
     found = rows.select("doc_id", "key").join(firsts, "key").select("doc_id", "first")
     found = found.join(classes, F.col("first") == F.col("node"), "left").select("doc_id", F.coalesce("class", "first").alias("part"))
