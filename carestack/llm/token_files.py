@@ -37,7 +37,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carestack.llm.tables import saved
+from carestack.llm.tables import saved, sent_if_few
 
 ID_TYPE = np.dtype("<u4")
 INDEX_TYPE = np.dtype([("doc_id", "<i8"), ("end", "<i8"), ("n_tokens", "<i8"), ("crc32", "<i8")])
@@ -56,8 +56,9 @@ MANIFEST = "shard string, documents bigint, tokens bigint, first_id bigint, last
 
 def sample_of(docs: DataFrame, size: int = SAMPLE) -> DataFrame:
     """``size`` documents chosen by a hash of their ids, the same ones on
-    every run."""
-    return docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    every run. Only ids are sorted."""
+    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return sent_if_few(docs, saved(chosen, "token-sample"), "doc_id")
 
 
 def trained_dictionary(sample: DataFrame, ids: str | Column) -> bytes:
