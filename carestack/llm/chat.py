@@ -29,7 +29,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,7 +38,7 @@ from carestack.llm.tables import whole_text
 
 START, END = "<|im_start|>", "<|im_end|>"
 ANSWERING_ROLE = "assistant"
-SEQUENCE = "conv_id bigint, input_ids array<int>, loss_mask array<boolean>, formatted string"
+SEQUENCE = "input_ids array<int>, loss_mask array<boolean>, formatted string"
 # Conversations handed to a Python worker at once are small batches of long rows.
 ROWS_AT_ONCE = 256
 
@@ -115,35 +115,38 @@ def formatted(conversations: DataFrame, tokenizer_json: str) -> DataFrame:
     turn = F.struct("turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
     whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template = chat_template(tokenizer_json)
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.iloc[at : at + ROWS_AT_ONCE]
-                made = [template.assemble((t["role"], t["text"]) for t in turns) for turns in part["turns"]]
-                yield pd.DataFrame({"conv_id": part["conv_id"].to_numpy(), "input_ids": [m[0] for m in made], "loss_mask": [m[1] for m in made], "formatted": [m[2] for m in made]})
+                part = batch.slice(at, ROWS_AT_ONCE)
+                made = [template.assemble((t["role"], t["text"]) for t in turns) for turns in part.column("turns").to_pylist()]
+                ids, masks, texts = zip(*made)
+                columns = [part.column("conv_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(masks, pa.list_(pa.bool_())), pa.array(texts, pa.string())]
+                yield pa.record_batch(columns, names=["conv_id", "input_ids", "loss_mask", "formatted"])
 
-    return whole.mapInPandas(assemble, SEQUENCE)
+    return whole.mapInArrow(assemble, f"conv_id {whole.schema['conv_id'].dataType.simpleString()}, {SEQUENCE}")
 
 
-DIGEST = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint, n_tokens bigint"
+DIGEST = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint, n_tokens bigint"
 
 
 def digests(sequences: DataFrame, tokenizer_json: str) -> DataFrame:
     """What every sequence says when it is read back from its ids: digests of
     its turns and of the text under the loss mask, to compare with the source."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template = chat_template(tokenizer_json)
         for batch in batches:
             found = []
-            for row in batch.itertuples(index=False):
-                turns, learned = template.turns(row.input_ids, row.loss_mask)
+            for ids, mask, text in zip(*(batch.column(c) for c in ("input_ids", "loss_mask", "formatted"))):
+                turns, learned = template.turns(ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
                 said = "".join(f"{role}\n{text}\n" for role, text in turns)
-                found.append((row.conv_id, len(turns), _sha256(said), len(learned), _sha256(learned), len(row.formatted), len(row.input_ids)))
-            yield pd.DataFrame(found, columns=[c.split()[0] for c in DIGEST.split(", ")])
+                found.append((len(turns), _sha256(said), len(learned), _sha256(learned), len(text.as_py()), len(ids)))
+            if found:
+                yield pa.record_batch([batch.column("conv_id"), *map(pa.array, zip(*found))], names=["conv_id", *[c.split()[0] for c in DIGEST.split(", ")]])
 
-    return sequences.mapInPandas(read, DIGEST)
+    return sequences.mapInArrow(read, f"conv_id {sequences.schema['conv_id'].dataType.simpleString()}, {DIGEST}")
 
 
 def _sha256(text: str) -> str:

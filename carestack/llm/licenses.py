@@ -7,7 +7,10 @@ statistics), in constant time on average. Where such a run can't be extended and
 has at least ``LONG_MATCH`` words, it is a long match. Long matches that follow
 each other both in the document and in a template, with small gaps, are chained
 into a span. A span that covers ``COVERED`` of its template's words is a find,
-even if names were filled in, lines were reflowed or a clause was changed.
+even if names were filled in, lines were reflowed or a clause was changed. Licences of
+one family share most of their words (GPL and AGPL, or the Creative Commons
+licences), so where finds overlap, the one that covers the most words stays, and of
+equal ones the one that leaves the least of its template uncovered.
 
 Phrases that name a licence are templates too, which have to occur in full.
 
@@ -20,6 +23,7 @@ scanned alike; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,15 +46,39 @@ NOTICES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     "apache": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
+# Creative Commons licences differ in the name of their terms.
+COMMONS = {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+COMMONS_NOTICE = "This work is licensed under a Creative Commons {} 4.0 International License"
+COMMONS_BODY = "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons {} 4.0 International Public License"
+# Passages that tell the licences' own texts apart.
+BODIES = {
+    "apache": "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form",
+    "gpl": "The GNU General Public License is a free, copyleft license for software and other kinds of works",
+    "agpl": "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software",
+    "lgpl": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below",
+    "bsd": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+}
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """(label, text) of every template that needn't occur in full."""
+    commons = [(label, text.format(terms)) for text in (COMMONS_NOTICE, COMMONS_BODY) for label, terms in COMMONS.items()]
+    return [*NOTICES.items(), *commons, *BODIES.items()]
 
 
 def words_of(text: str) -> list[str]:
@@ -60,9 +88,9 @@ def words_of(text: str) -> list[str]:
 class LicenseAutomaton:
     """A suffix automaton of all templates' words."""
 
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
+    def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str]]):
         self.phrases = [(words_of(p), label) for p, label in phrases.items()]
-        self.notices = [(words_of(t), label) for label, t in notices.items()]
+        self.notices = [(words_of(t), label) for label, t in notices]
         self.next: list[dict[str, int]] = [{}]
         self.link, self.length = [-1], [0]
         ends: list[list[tuple[int, int]]] = [[]]
@@ -147,7 +175,8 @@ class LicenseAutomaton:
         return found, matches
 
     def spans(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, str, float]]:
-        """Chains of long matches per notice: (start, end, label, coverage)."""
+        """Chains of long matches per notice: (start, end, label, coverage),
+        those that cover the most words first."""
         done, chains = [], {}
         for start, end, state in matches:
             places, continued = sorted(self.places[state]), set()
@@ -167,12 +196,24 @@ class LicenseAutomaton:
                         done.append((k, chain))
                     chains[k] = (start, end, upto, end - start)
         done += chains.items()
+        done.sort(key=lambda d: (-d[1][3], len(self.notices[d[0]][0]), d[1][0], d[0]))
         return [(start, end, self.notices[k][1], covered / len(self.notices[k][0])) for k, (start, end, _, covered) in done]
 
 
+def without_overlaps(spans: list[tuple[int, int, str, float]]) -> list[tuple[int, int, str, float]]:
+    """The spans in order of their place, without those that share most of
+    their words with an earlier one of the list."""
+    kept: list[tuple[int, int, str, float]] = []
+    for span in spans:
+        at = bisect(kept, span)
+        if all(2 * (min(span[1], other[1]) - max(span[0], other[0])) <= span[1] - span[0] for other in kept[max(0, at - 1) : at + 1]):
+            kept.insert(at, span)
+    return kept
+
+
 @lru_cache(maxsize=1)
 def license_automaton() -> LicenseAutomaton:
-    return LicenseAutomaton(PHRASES, NOTICES)
+    return LicenseAutomaton(PHRASES, license_texts())
 
 
 FINDS = "n_words bigint, named array<struct<start:bigint,end:bigint,label:string>>, spans array<struct<start:bigint,end:bigint,label:string,coverage:double>>, score double"
@@ -193,7 +234,7 @@ def scanned(docs: DataFrame, keep: Column, text_column: str = "text") -> DataFra
                 named, matches = automaton.scan(words)
                 spans = automaton.spans(matches)
                 score = 1.0 if named else min(1.0, max((s[3] for s in spans), default=0.0))
-                rows.append((len(words), [dict(zip(("start", "end", "label"), n)) for n in named], [dict(zip(("start", "end", "label", "coverage"), s)) for s in spans if s[3] >= COVERED], score))
+                rows.append((len(words), [dict(zip(("start", "end", "label"), n)) for n in named], [dict(zip(("start", "end", "label", "coverage"), s)) for s in without_overlaps([s for s in spans if s[3] >= COVERED])], score))
             yield pd.DataFrame(rows, columns=["n_words", "named", "spans", "score"])
 
     return docs.select(keep.alias("doc"), scan(whole_text(text_column)).alias("scan")).select("doc", "scan.*")

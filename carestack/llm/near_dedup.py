@@ -284,7 +284,8 @@ def near_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: one of every class."""
+    """The documents without near copies: one of every class. Rows that share
+    a doc_id are one document and stay together."""
     classes = saved(near_classes(docs), "near-classes")
     copies = classes.where("doc_id != class_id").select("doc_id").distinct()
     return sent_if_few(docs, saved(copies, "near-copies"), "doc_id", "left_anti")

@@ -129,7 +129,8 @@ def trained(docs: DataFrame, labels: DataFrame, chars_column: str | None = None)
     """A machine fitted to ``docs`` (doc_id, text) by ``labels`` (doc_id, quality)."""
     chosen = labels.where("quality IS NOT NULL").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(MAX_LABELLED)
     # At most MAX_LABELLED ids are sent to the scan of the texts.
-    rows = docs.join(F.broadcast(chosen), "doc_id")
+    columns = ["doc_id", "text"] + ([chars_column] if chars_column else [])
+    rows = docs.select(*columns).join(F.broadcast(chosen), "doc_id")
     table = features(rows, F.struct("doc_id", "quality"), chars_column=chars_column).orderBy("doc.doc_id").toArrow()
     doc = table.column("doc").combine_chunks()
     labels_found = np.array(pa.compute.struct_field(doc, "quality").to_pylist(), np.float32)

@@ -2,9 +2,11 @@
 
 Every document is measured once: its words, symbols, repeated lines and
 repeated three-word windows. Fixed cutoffs suit one language or site and fail
-the next, so each (language, source) gets its own limits. Quantile sketches
-(KLL) of every measure are built per group. They merge, so a group with few
-documents borrows the merged sketch of its language, and that of the whole
+the next, so each (language, source) gets its own limits. A quantile sketch of
+every measure is built per group: counts in buckets whose edges grow by ``GROWTH``,
+so a quantile is right to within half of that. Sketches merge by adding counts,
+in any order and with one result, so runs agree on every document. A group with
+few documents borrows the merged sketch of its language, and that of the whole
 corpus if the language is rare too. A limit is an outer fence: the upper
 quartile plus ``SPREAD`` times the distance between the quartiles plus a
 tolerance, which keeps a group without any spread from rejecting a document
@@ -17,7 +19,9 @@ an empty table gives an empty result. Windows are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestack.llm.tables import GAP, saved, sent_if_few, whole_text
@@ -29,6 +33,9 @@ MAX_REPEATED_PERCENT = 50
 # Documents that a group needs for limits of its own.
 OWN_LIMITS_FROM = 200
 SPREAD = 3.0
+GROWTH = 1.01
+# The bucket of measures that are zero, below all others.
+ZERO = -1_000_000
 # The measures held against learned limits, and the tolerance of each.
 TOLERANCES = {"symbol_rate": 0.2, "line_rate": 0.6, "repeat_rate": 0.25, "word_length": 1.5}
 
@@ -67,23 +74,37 @@ def measured(docs: DataFrame, keep: Column, text_column: str = "text", lang_colu
     )
 
 
+def sketched(rows: DataFrame) -> DataFrame:
+    """The sketches of every (lang, source): how many documents (n) have a
+    measure in a bucket. Documents that fail the base rule say nothing about good
+    text and are left out."""
+    buckets = [F.struct(F.lit(m).alias("measure"), F.when(F.col(m) > 0, F.ceil(F.log(F.col(m)) / math.log(GROWTH)).cast("int")).otherwise(ZERO).alias("bucket")) for m in TOLERANCES]
+    places = rows.where("NOT base_failed").select("lang", "source", F.inline(F.array(*buckets)))
+    return places.groupBy("lang", "source", "measure", "bucket").agg(F.count(F.lit(1)).alias("n"))
+
+
+def fences(sketches: DataFrame, *keys: str) -> DataFrame:
+    """The limit of every measure, and the number of documents behind it, from
+    the sketches merged per ``keys``. A sketch has some thousand buckets at most."""
+    merged = sketches.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
+    sketch = Window.partitionBy(*keys, "measure")
+    ranked = merged.withColumn("upto", F.sum("n").over(sketch.orderBy("bucket"))).withColumn("size", F.sum("n").over(sketch))
+    value = F.when(F.col("bucket") == ZERO, 0.0).otherwise(F.pow(F.lit(GROWTH), F.col("bucket") - 0.5))
+    low, high = (F.min(F.when(F.col("upto") >= q * F.col("size"), value)) for q in (0.25, 0.75))
+    limits = ranked.groupBy(*keys, "measure").agg(F.max("size").alias("size"), (high + SPREAD * (high - low)).alias("limit"))
+    return limits.groupBy(*keys).agg(F.max("size").alias("size"), F.struct(*[F.max(F.when(F.col("measure") == m, F.col("limit") + t)).alias(m) for m, t in TOLERANCES.items()]).alias("limits"))
+
+
 def learned_limits(rows: DataFrame) -> DataFrame:
-    """One row per (lang, source) with the limit of every measure. Documents
-    that fail the base rule say nothing about good text and are left out."""
-    names = list(TOLERANCES)
-    good = F.when(~F.col("base_failed"), 1)
-    groups = saved(rows.groupBy("lang", "source").agg(F.count(good).alias("n"), *[F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.col(m))).alias(m) for m in names]), "quality-sketches")
-    merge = [F.kll_merge_agg_double(m).alias(f"{m}_up") for m in names]
-    by_lang = groups.groupBy("lang").agg(F.sum("n").alias("n_up"), *merge).withColumnRenamed("lang", "_lang")
-    overall = groups.agg(*[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in names])
-    df = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left").crossJoin(F.broadcast(overall))
-
-    def limit(m: str) -> Column:
-        sketch = F.when(F.col("n") >= OWN_LIMITS_FROM, F.col(m)).when(F.col("n_up") >= OWN_LIMITS_FROM, F.col(f"{m}_up")).otherwise(F.col(f"{m}_all"))
-        low, high = (F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.75))
-        return high + SPREAD * (high - low) + TOLERANCES[m]
-
-    return saved(df.select("lang", "source", *[limit(m).alias(m) for m in names]), "quality-limits")
+    """One row per (lang, source) with the limit of every measure, from a
+    stored table of measures: they are read several times."""
+    sketches = saved(sketched(rows), "quality-sketches")
+    own = fences(sketches, "lang", "source")
+    by_lang = fences(sketches, "lang").select(F.col("lang").alias("_lang"), F.col("size").alias("size_up"), F.col("limits").alias("limits_up"))
+    overall = fences(sketches).select(F.col("limits").alias("limits_all"))
+    df = own.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left").crossJoin(F.broadcast(overall))
+    limits = F.when(F.col("size") >= OWN_LIMITS_FROM, F.col("limits")).when(F.col("size_up") >= OWN_LIMITS_FROM, F.col("limits_up")).otherwise(F.col("limits_all"))
+    return saved(df.select("lang", "source", limits.alias("limits")).select("lang", "source", "limits.*"), "quality-limits")
 
 
 def judged(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from carestack.llm import bpe, chat, exact_dedup, html_text, licenses, mixing, near_dedup, quality_model, quality_rules, repeated_spans
 from carestack.llm.components import connected
-from carestack.llm.tables import tokenizer_json
+from carestack.llm.tables import saved, tokenizer_json
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string"
 random.seed(7)
@@ -54,6 +55,26 @@ def test_learned_limits_drop_symbols_and_keep_prose(spark):
     assert quality_rules.good_documents(table(spark, texts)).count() == 300
 
 
+def test_learned_limits_match_a_direct_quantile(spark):
+    texts = [prose(60 + k % 50, k) + " #" * (k % 40) for k in range(400)]
+    docs = table(spark, texts)
+    rows = saved(quality_rules.measured(docs, F.struct("doc_id")), "measures")
+    limits = quality_rules.learned_limits(rows).first()
+    assert limits == quality_rules.learned_limits(rows.repartition(7)).first()
+    good = rows.where("NOT base_failed").collect()
+    for measure, tolerance in quality_rules.TOLERANCES.items():
+        values = sorted(r[measure] for r in good)
+        low, high = (values[-int(-q * len(values) // 1) - 1] for q in (0.25, 0.75))
+        assert limits[measure] == pytest.approx(high + quality_rules.SPREAD * (high - low) + tolerance, rel=0.03)
+
+
+def test_small_groups_borrow_limits(spark):
+    docs = table(spark, [prose(100, k) for k in range(250)]).unionByName(table(spark, [prose(100, 1)], None)).unionByName(table(spark, [prose(100, 2)], "b").withColumn("lang", F.lit(None).cast("string")))
+    limits = {(r.lang, r.source): r.word_length for r in quality_rules.learned_limits(saved(quality_rules.measured(docs, F.struct("doc_id")), "measures")).collect()}
+    assert set(limits) == {("en", "a"), ("en", None), (None, "b")}
+    assert all(v == pytest.approx(limits["en", "a"], rel=0.02) for v in limits.values())
+
+
 def test_exact_copies(odd):
     rows = exact_dedup.with_groups(odd, exact_dedup.copy_groups(odd), F.struct("doc_id")).collect()
     same = {r.doc.doc_id: (r.keep_id, r.group_size, r.kept) for r in rows}
@@ -106,6 +127,14 @@ def test_chat_round_trip(spark):
     assert found.loss_sha256 == hashlib.sha256(forged[1].encode()).hexdigest()
 
 
+def test_chat_keeps_ids_beside_a_null_one(spark):
+    ids = [None, 1152921504606846977, 3]
+    rows = spark.createDataFrame([(k, 0, "user", "a") for k in ids], "conv_id bigint, turn bigint, role string, text string").coalesce(1)
+    vocabulary = tokenizer_json("byte_bpe_50k.json")
+    assert {r.conv_id for r in chat.digests(chat.formatted(rows, vocabulary), vocabulary).collect()} == set(ids)
+    assert chat.digests(chat.formatted(rows.limit(0), vocabulary), vocabulary).count() == 0
+
+
 def test_license_phrases_and_changed_notices(spark):
     notice = licenses.NOTICES["mit"].replace("free of charge", "at no charge").replace(" ", "\n", 9)
     texts = ["x The MIT License, GNU General Public License y", prose(20, 1) + " " + notice + " z", None, "cc by cc by"]
@@ -115,6 +144,14 @@ def test_license_phrases_and_changed_notices(spark):
     assert rows[2].score == 0 and len(rows[3].named) == 2
 
 
+def test_licenses_of_one_family_get_their_own_label(spark):
+    texts = licenses.license_texts()
+    older = "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 3.0 Unported License"
+    docs = table(spark, [f"{prose(5, k)} {text} {prose(5, k + 1)}" for k, (_, text) in enumerate([*texts, ("cc-by-nc-nd", older)])])
+    for row in licenses.scanned(docs, F.struct("doc_id")).collect():
+        assert [s.label for s in row.spans] == [[*texts, ("cc-by-nc-nd", older)][row.doc.doc_id][0]]
+
+
 def test_license_notice_without_a_clause(spark):
     notice = licenses.NOTICES["mit"].replace("to deal in the Software ", "")
     row = licenses.scanned(table(spark, [notice]), F.struct("doc_id")).first()
@@ -144,6 +181,35 @@ def test_articles_inside_marked_elements():
     assert text('<article>A</article><div class="comments"><article>Nice</article></div>') == ["A"]
 
 
+def test_parts_of_class_names_mark_what_is_left_out():
+    # Made-up pages.
+    def text(page):
+        return [t for _, t in html_text.parsed_page(page)[1]]
+
+    for name in ("comment-list", "cookie-banner", "site-header", "related-posts", "ad-slot", "sidebar-left", "social-share", "siteHeader", "header"):
+        assert text(f'<div class="{name}"><p>x</p></div><p>A</p>') == ["A"], name
+    assert text('<article><p>A</p><ol class="comment-list"><li>x</li></ol></article>') == ["A"]
+    assert text('<div class="layout has-sidebar"><p>A</p></div>') == ["A"]
+    assert text('<p class="lead">A <span class="token comment"># b</span></p>') == ["A # b"]
+
+
+def test_odd_markup_is_read_once():
+    for odd in ("<a '", '<a ="', "<!", "<a =", "</", "<a class='", "<script"):
+        began = time.process_time()
+        html_text.parsed_page("<p>A</p>" + odd * (1_000_000 // len(odd)))
+        assert time.process_time() - began < 5, odd
+    # A quote without an end is part of its tag.
+    assert html_text.parsed_page("<p class=x\">A</p><p title='b>C</p>")[1][0][1] == "A"
+
+
+def test_one_error_page_and_copies_leave_the_template_alone(spark):
+    # Made-up pages of one site.
+    texts = [f"<section><p>Slogan</p><div>Text {k}</div></section>" for k in range(6)] + ["<section><p>Slogan</p><div>Text 0</div></section>"] * 2 + ["<h1>Error 500</h1>"]
+    pages = spark.createDataFrame([(k, "http://a.example/x", t) for k, t in enumerate(texts)], "page_id bigint, url string, html string")
+    found = {r.doc.page_id: r.text for r in html_text.main_text(pages, F.struct("page_id")).collect()}
+    assert found == {k: f"Text {k}" for k in range(6)} | {6: "Text 0", 7: "Text 0", 8: "Error 500"}
+
+
 def test_copies_of_an_article_keep_their_paragraphs(spark):
     # Made-up revisions of one page.
     rows = [(k, "http://a.example/x", f"<p>Slogan</p><article><p>Same</p><p>Edit {k}</p></article>") for k in range(6)]
@@ -213,7 +279,7 @@ def test_a_phrase_in_many_surroundings_is_compared_in_many_tasks(spark, monkeypa
 
 def test_quality_model_on_held_out_documents(spark):
     texts = [prose(80, k) if k % 2 else " ".join(w + "!!" for w in prose(80, k).split()).upper() for k in range(400)]
-    docs = table(spark, texts)
+    docs = table(spark, texts).withColumn("quality", F.lit("x"))
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
     model = quality_model.trained(docs, labels.where("doc_id < 300"))
     rows = quality_model.scored(docs, model).where("doc_id >= 300").collect()
