@@ -16,7 +16,7 @@ of a word carries an end mark, white space is dropped and letters are lowered.
 
 Words repeat, so every worker remembers the ids of the words it met, and of the
 stretches between spaces that they stood in. Each memory holds a bounded number of
-entries and forgets those not asked for lately. Texts are never cut.
+short entries and forgets those not asked for lately. Texts are never cut.
 
 Defined results: null counts as empty and has no tokens; special strings of the
 vocabulary in a text become their ids; repeated rows are encoded alike; an
@@ -42,7 +42,9 @@ from carestack.llm.tables import whole_text
 WORD_END = "</w>"
 # One character for the word end inside the encoder; it isn't a byte character.
 END = "￿"
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+# Characters of a remembered word or stretch; longer ones hardly come again.
+LONGEST_REMEMBERED = 100
 NEVER = 1 << 60
 # Ids leave the encoder as unsigned 32-bit integers, little-endian.
 ID_TYPE = np.dtype("<u4")
@@ -72,7 +74,8 @@ class Memory(dict):
         found = self.older.get(key)
         if found is None:
             found = self.make(key)
-        self[key] = found
+        if len(key) <= LONGEST_REMEMBERED:
+            self[key] = found
         return found
 
 

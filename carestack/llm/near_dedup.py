@@ -179,6 +179,8 @@ def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
             left, right = right, left
         both = sum(min(n, right[s]) for s, n in left.items() if s in right)
         found.append(both / (left.total() + right.total() - both))
+    # The worker lives on, and other work needs its memory.
+    _counted.cache_clear()
     return pd.Series(found, dtype=float)
 
 
