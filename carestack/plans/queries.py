@@ -85,10 +85,6 @@ def pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.pending_loads(landing_files(spark, data_dir), bundle_rows(spark, data_dir))
 
 
-def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.load_batches(bundle_rows(spark, data_dir))
-
-
 def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.upload_reconciliation(landing_files(spark, data_dir), upload_markers(spark, data_dir))
 

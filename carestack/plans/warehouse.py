@@ -6,6 +6,9 @@ Layout under a root folder (any Hadoop-compatible path)::
     raw/quarantine         malformed rows (append-only, idempotent)
     raw/resources          one row per entry, partitioned by resource_type
     raw/loads              load times that each ingest run covered
+    raw/ledger             records of load batches (append-only)
+    raw/recorded_loads     the runs that the ledger has taken in
+    raw/listed_files       bundle files that were loaded or found malformed
     raw/merged_loads       the runs that staging has taken in
     raw/versioned_loads    the runs that the patient history has taken in
     staging/<table>        each staging table in hash buckets, see ``buckets``
@@ -167,26 +170,60 @@ def ingest(wh: Warehouse, rows: DataFrame) -> DataFrame:
     loads.withColumn("load", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(wh.path("raw", "loads"))
     added = added.select(*raw.RAW_COLUMNS)
     added.write.mode("append").parquet(wh.path("raw", "fhir_bundles"))
+    _record_batches(wh)
     return added
 
 
 def load_bundle_files(wh: Warehouse, folder: str, loaded_at: dt.datetime) -> DataFrame:
     """Ingests the ``*.json`` files below ``folder``. A file whose content is
     that of its latest loaded or quarantined copy is skipped. Returns the raw
-    rows added."""
-    rows = files.read_bundle_files(wh.spark, folder, loaded_at)
+    rows added.
+
+    The folder is listed first. Files older than all that are new or changed
+    since the last run are not opened, and none is if nothing has changed."""
+    listed = files.list_bundle_files(wh.spark, folder)
+    if wh.has("raw", "listed_files"):
+        listed = listed.join(wh.read("raw", "listed_files"), listed.columns, "left_anti")
+    # Stored before any file is read, so one that changes meanwhile is read again.
+    path = scratch_dir(wh.spark, "listed-files")
+    listed.write.parquet(path)
+    listed = wh.spark.read.schema(listed.schema).parquet(path)
+    oldest = listed.agg(F.min(F.unix_micros("s3_last_modified"))).first()[0]
+    rows = files.read_bundle_files(wh.spark, folder, loaded_at, oldest)
     for table in ("fhir_bundles", "quarantine"):
         if wh.has("raw", table):
             known = wh.read("raw", table).groupBy("file_key").agg(F.max_by("content_md5", "loaded_at").alias("_md5"))
             same = (rows["file_key"] == known["file_key"]) & (F.md5(rows["bundle_data"]) == known["_md5"])
             rows = rows.join(known, same, "left_anti")
-    return ingest(wh, rows).select("file_key", "content_md5", "bundle", "record_count", "s3_last_modified", "loaded_at")
+    added = ingest(wh, rows).select("file_key", "content_md5", "bundle", "record_count", "s3_last_modified", "loaded_at")
+    # Last, so that a run that broke off is made up for by the next one.
+    listed.write.mode("append").parquet(wh.path("raw", "listed_files"))
+    return added
+
+
+def append_to_ledger(wh: Warehouse, rows: DataFrame) -> None:
+    """Appends the records of the batches in ``rows`` that are new or have
+    grown. ``rows`` holds every batch as a whole. Old records stay as they are,
+    and the same rows add nothing a second time."""
+    records = landing.batch_records(rows)
+    if wh.has("raw", "ledger"):
+        records = records.subtract(wh.read("raw", "ledger"))
+    records.write.mode("append").parquet(wh.path("raw", "ledger"))
+
+
+def _record_batches(wh: Warehouse) -> None:
+    """Takes the runs that the ledger lacks into it, also one that broke off
+    before it got there. Only their load times are read, in narrow columns."""
+    loads, since = _new_loads(wh, "recorded_loads")
+    if since is not None or not wh.has("raw", "ledger"):
+        rows = wh.read("raw", "fhir_bundles").select("file_key", "loaded_at", "s3_last_modified")
+        append_to_ledger(wh, rows.where(F.col("loaded_at") >= F.lit(since)))
+        loads.select("load").write.mode("append").parquet(wh.path("raw", "recorded_loads"))
 
 
 def read_ledger(wh: Warehouse) -> DataFrame:
-    """One row per load batch, from the narrow columns of the raw table, so a
-    batch that arrived in several parts is counted whole."""
-    return landing.load_batches(wh.read("raw", "fhir_bundles").select("file_key", "loaded_at", "s3_last_modified"))
+    """One row per load batch, from the stored records."""
+    return landing.load_batches(wh.read("raw", "ledger"))
 
 
 # ---------------------------------------------------------------------------
@@ -455,6 +492,17 @@ def patient_history_from_sources(spark: SparkSession, data_dir: str, split: dt.d
     return refresh_patient_history(wh)
 
 
+def load_ledger_from_sources(spark: SparkSession, data_dir: str, split: dt.datetime | None = None) -> DataFrame:
+    """The stored ledger of all bundle rows, also malformed ones, after two
+    runs: batches loaded before ``split`` (default 1 May 2026), then the whole
+    table, of which only the later batches are appended."""
+    split = split or dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    wh, rows = _fresh(spark, "load-ledger"), _rows(spark, data_dir)
+    append_to_ledger(wh, rows.where(F.col("loaded_at") < F.lit(split)))
+    append_to_ledger(wh, rows)
+    return read_ledger(wh)
+
+
 def layer_row_counts_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _fresh(spark, "layer-counts")
     ingest(wh, _rows(spark, data_dir))

@@ -208,19 +208,26 @@ def retention_plan(landing: DataFrame, now: dt.datetime, ttl: dt.timedelta = DEF
     return expiring.select("folder", "json_files", "oldest_modified_at", age_hours.cast("double").alias("oldest_age_hours"))
 
 
-def load_batches(rows: DataFrame) -> DataFrame:
-    """The load ledger: one row per distinct ``loaded_at`` with its greatest
-    key, latest file time and distinct file count; the five latest batches
-    are flagged.
-
-    Rows are aggregated per batch first; only the batch rows (one per load
-    time) are ranked, with a distributed global rank.
-    """
-    batches = rows.groupBy("loaded_at").agg(
+def batch_records(rows: DataFrame) -> DataFrame:
+    """One record per distinct ``loaded_at`` with its greatest key, latest file
+    time and distinct file count."""
+    return rows.groupBy("loaded_at").agg(
         F.max("file_key").alias("last_processed_key"),
         F.max("s3_last_modified").alias("last_processed_time"),
         F.count_distinct("file_key").cast("bigint").alias("files_processed"),
     )
+
+
+def load_batches(records: DataFrame) -> DataFrame:
+    """The load ledger: one row per batch in load order; the five latest are
+    flagged.
+
+    A batch that arrived in parts has a record for each state it was in. All
+    its facts only grow, so the greatest ones are those of the whole batch.
+    Only batches are ranked, with a distributed global rank.
+    """
+    facts = ["last_processed_key", "last_processed_time", "files_processed"]
+    batches = records.groupBy("loaded_at").agg(*[F.max(c).alias(c) for c in facts])
     ranked = with_total(global_rank(batches, [F.col("loaded_at").asc()], "load_id"), "_batches")
     total = F.col("_batches")
     return ranked.select(

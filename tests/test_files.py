@@ -3,6 +3,7 @@
 import datetime as dt
 import hashlib
 import json
+import os
 
 from carestack.plans import publish, warehouse
 from carestack.sources import raw
@@ -35,6 +36,29 @@ def test_each_file_loads_once_until_it_changes(spark, tmp_path):
     assert wh.read("raw", "fhir_bundles").count() == 2 and wh.read("raw", "quarantine").count() == 2
 
 
+def test_a_rerun_opens_no_known_file(spark, tmp_path):
+    landing, wh = tmp_path / "landing", warehouse.Warehouse(spark, str(tmp_path / "wh"))
+
+    def load(day):
+        return sorted(r.file_key for r in warehouse.load_bundle_files(wh, str(landing), dt.datetime(2026, 3, day, tzinfo=UTC)).collect())
+
+    def put(name, text, seconds):
+        _put(landing, name, text.encode())
+        os.utime(landing / name, (seconds, seconds))
+
+    put("a.json", '{"id":"1"}', 1_700_000_000)
+    put("bad.json", '{"id":"1"', 1_700_000_000)
+    assert load(1) == ["a.json"]
+    # Other contents of the same size and time would be loaded if they were read.
+    put("a.json", '{"id":"2"}', 1_700_000_000)
+    put("bad.json", '{"id":22}', 1_700_000_000)
+    assert load(2) == []
+    put("new.json", '{"id":"3"}', 1_700_000_001)
+    assert load(3) == ["new.json"]
+    put("a.json", '{"id":"2"}', 1_700_000_002)
+    assert load(4) == ["a.json"]
+
+
 def test_lines_of_a_bundle_are_one_file_in_entry_order(spark, tmp_path):
     text = bundle(*[{"resourceType": "Condition", "id": str(k)} for k in range(12)])
     table = raw.ingest_raw_bundles(rows(spark, (key("f", "a.json"), text, "2026-03-01T00:00:00"), (key("f", "b.json"), bundle(), "2026-03-01T00:00:00")))

@@ -85,6 +85,6 @@ def test_load_batches(spark):
         ("raw/patients/b/y.json", "{}", "2026-03-01T00:00:00", "2026-02-27T00:00:00"),
         ("raw/patients/c/z.json", "{}", "2026-03-02T00:00:00", "2026-03-01T00:00:00"),
     )
-    out = sorted(landing.load_batches(df).collect(), key=lambda r: r.load_id)
+    out = sorted(landing.load_batches(landing.batch_records(df)).collect(), key=lambda r: r.load_id)
     assert [(r.load_id, r.last_processed_key, r.files_processed, r.latest_five) for r in out] == [
         (1, "raw/patients/b/y.json", 2, True), (2, "raw/patients/c/z.json", 1, True)]

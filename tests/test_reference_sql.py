@@ -8,6 +8,7 @@ import pytest
 
 from carestack.operators import monitoring, quality
 from carestack.plans import queries as q
+from carestack.plans import warehouse
 from carestack.sources import landing
 
 TABLES = ["fhir_bundles", "landing_files", "upload_markers", "transform_runs"]
@@ -15,7 +16,7 @@ TABLES = ["fhir_bundles", "landing_files", "upload_markers", "transform_runs"]
 CASES = [
     ("file_catalog", q.file_catalog, landing.FILE_CATALOG_SQL),
     ("pending_loads", q.pending_loads, landing.PENDING_LOADS_SQL),
-    ("load_batches", q.load_batches, landing.LOAD_BATCHES_SQL),
+    ("load_batches", warehouse.load_ledger_from_sources, landing.LOAD_BATCHES_SQL),
     ("retention_plan", q.retention_plan, landing.RETENTION_PLAN_SQL),
     ("upload_reconciliation", q.upload_reconciliation, landing.UPLOAD_RECONCILIATION_SQL),
     ("run_summary", q.run_summary, quality.RUN_SUMMARY_SQL),

@@ -67,6 +67,9 @@ def test_a_load_batch_in_two_parts_and_a_broken_run_lose_nothing(spark):
     assert sorted(r.id for r in wh.current_staging("stg_conditions").collect()) == ["c1", "c2", "c3"]
     assert wh.read("raw", "resources").count() == 3
     assert [r.files_processed for r in read_ledger(wh).collect()] == [3]
+    # One record for each state of the batch, and none for a rerun.
+    ingest(wh, parts[2])
+    assert sorted(r.files_processed for r in wh.read("raw", "ledger").collect()) == [1, 2, 3]
 
 
 def test_deep_references_and_text_behind_the_bundle(spark):
