@@ -33,6 +33,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ REMEMBERED = 100_000
 # Characters of a remembered word or stretch; longer ones hardly come again.
 LONGEST_REMEMBERED = 100
 NEVER = 1 << 60
+DECODED_AT_ONCE = 500
 # Ids leave the encoder as unsigned 32-bit integers, little-endian.
 ID_TYPE = np.dtype("<u4")
 
@@ -80,14 +82,13 @@ class Memory(dict):
 
 
 class WordEncoder:
-    """Encodes and decodes texts with a vocabulary file's JSON text."""
+    """Encodes texts with a vocabulary file's JSON text."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.vocab = {self._inner(t): i for t, i in model["vocab"].items() if t not in self.special}
-        self.names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         pairs = [(self.vocab[self._inner(a)], self.vocab[self._inner(b)]) for a, b in merges]
         self.rank = {pair: r for r, pair in enumerate(pairs)}
@@ -159,11 +160,6 @@ class WordEncoder:
         found = [np.array([self.special[part]], ID_TYPE).tobytes() if k % 2 else self._plain(part) for k, part in enumerate(self.marks.split(text))]
         return np.frombuffer(b"".join(found), ID_TYPE)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens of ids, joined by one space: the vocabulary has no
-        decoder of its own, and its end marks stay."""
-        return " ".join(map(self.names.__getitem__, ids.tolist()))
-
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> WordEncoder:
@@ -187,13 +183,26 @@ def token_ids(text: str | Column, tokenizer_json: str, end: int | None = None) -
     return F.arrow_udf(encode, "array<int>")(whole_text(text))
 
 
+@lru_cache(maxsize=1)
+def token_names(tokenizer_json: str) -> pa.Array:
+    """The token of every id, in order; null where the vocabulary has a gap."""
+    spec = json.loads(tokenizer_json)
+    names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array(map(names.get, range(max(names) + 1)), pa.string())
+
+
 def decoded(ids: str | Column, tokenizer_json: str) -> Column:
-    """The text that ``ids`` decode to."""
+    """The text that ``ids`` decode to: their tokens, joined by one space. The
+    vocabulary has no decoder of its own, and its end marks stay."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = word_encoder(tokenizer_json)
+        names = token_names(tokenizer_json)
         for lists in batches:
-            yield pa.array([encoder.decode(row.values.to_numpy()) for row in lists], pa.string())
+            # Decoded texts are long, so few are held at once.
+            for at in range(0, len(lists), DECODED_AT_ONCE):
+                part = lists.slice(at, DECODED_AT_ONCE)
+                ends = pa.array(np.cumsum([0, *pc.list_value_length(part).to_pylist()]), pa.int32())
+                yield pc.binary_join(pa.ListArray.from_arrays(ends, names.take(part.flatten())), " ")
 
     return decode(ids)
