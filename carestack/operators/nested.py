@@ -29,9 +29,11 @@ def explode_resources(raw: DataFrame) -> DataFrame:
     appears once per file copy. Bundles that were read entry by entry have
     their entries in ``large_entries``.
     """
-    entries = fx.varray("bundle", "$.entry")
+    # Only the resource is taken out of an entry, so it is copied once.
+    entries = F.try_variant_get("bundle", "$.entry", "array<struct<resource:variant>>")
     if "large_entries" in raw.columns:
-        entries = F.coalesce("large_entries", entries)
+        large = F.transform("large_entries", lambda e: F.struct(fx.vsub(e, "$.resource").alias("resource")))
+        entries = F.coalesce(large, entries)
     exploded = raw.select(
         "file_key",
         "loaded_at",
@@ -45,7 +47,7 @@ def explode_resources(raw: DataFrame) -> DataFrame:
         "loaded_at",
         "content_md5",
         F.col("position").cast("int").alias("position"),
-        fx.vsub("entry", "$.resource").alias("resource"),
+        F.col("entry.resource").alias("resource"),
     )
     return with_resource.select(
         "file_key",

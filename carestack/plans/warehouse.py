@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from carestack.operators import enrich, history, incremental, marts, nested, quality, staging
 from carestack.plans.buckets import BucketedTable
-from carestack.session import scratch_dir
+from carestack.session import limit_read_batches, run_together, scratch_dir
 from carestack.sources import files, landing, raw
 
 INTERMEDIATE_TABLES = ["int_reference_map", "int_medication_reasons", "int_procedure_reasons", "int_claims_enriched"]
@@ -100,6 +100,9 @@ class Warehouse:
     # Buckets of each staging table; a table keeps the number it began with.
     buckets: int = 16
 
+    def __post_init__(self) -> None:
+        limit_read_batches(self.spark)
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
