@@ -184,7 +184,8 @@ def load_bundle_files(wh: Warehouse, folder: str, loaded_at: dt.datetime) -> Dat
 
     The folder is listed first. Files older than all that are new or changed
     since the last run are not opened, and none is if nothing has changed."""
-    listed = files.list_bundle_files(wh.spark, folder)
+    found = files.find_bundle_files(wh.spark, folder)
+    listed = files.list_bundle_files(found)
     if wh.has("raw", "listed_files"):
         listed = listed.join(wh.read("raw", "listed_files"), listed.columns, "left_anti")
     # Stored before any file is read, so one that changes meanwhile is read again.
@@ -192,7 +193,7 @@ def load_bundle_files(wh: Warehouse, folder: str, loaded_at: dt.datetime) -> Dat
     listed.write.parquet(path)
     listed = wh.spark.read.schema(listed.schema).parquet(path)
     oldest = listed.agg(F.min(F.unix_micros("s3_last_modified"))).first()[0]
-    rows = files.read_bundle_files(wh.spark, folder, loaded_at, oldest)
+    rows = files.read_bundle_files(found, loaded_at, oldest)
     for table in ("fhir_bundles", "quarantine"):
         if wh.has("raw", table):
             known = wh.read("raw", table).groupBy("file_key").agg(F.max_by("content_md5", "loaded_at").alias("_md5"))

@@ -4,33 +4,32 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _scan(spark: SparkSession, folder: str) -> tuple[DataFrame, Column]:
+def find_bundle_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below ``folder``, at any depth, whose names end in ``.json``,
-    and their key: the path below the folder."""
+    with their ``file_key``: the path below the folder. The folder is listed once,
+    here; a file is opened when its ``content`` is read."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(folder)
-    return files, F.substr("path", F.lit(len(root) + 2)).alias("file_key")
+    return files.withColumn("file_key", F.substr("path", F.lit(len(root) + 2)))
 
 
-def list_bundle_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_bundle_files(found: DataFrame) -> DataFrame:
     """Key, modified time and size of every bundle file. No file is opened."""
-    files, key = _scan(spark, folder)
-    return files.select(key, F.col("modificationTime").alias("s3_last_modified"), F.col("length").alias("n_bytes"))
+    return found.select("file_key", F.col("modificationTime").alias("s3_last_modified"), F.col("length").alias("n_bytes"))
 
 
-def read_bundle_files(spark: SparkSession, folder: str, loaded_at: dt.datetime, modified_from: int | None) -> DataFrame:
+def read_bundle_files(found: DataFrame, loaded_at: dt.datetime, modified_from: int | None) -> DataFrame:
     """One row per bundle file modified at ``modified_from`` (microseconds since
     1970) or later; none without it. Older files are not opened, as the scan
     itself applies the filter."""
-    files, key = _scan(spark, folder)
-    recent = files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(modified_from).cast("bigint")))
+    recent = found.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(modified_from).cast("bigint")))
     return recent.select(
-        key,
+        "file_key",
         F.col("content").cast("string").alias("bundle_data"),
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
         F.col("modificationTime").alias("s3_last_modified"),

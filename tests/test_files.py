@@ -77,3 +77,21 @@ def test_redacted_bundles_are_written_in_place_of_the_originals(spark, tmp_path)
     resource = json.loads(file.read_text())["entry"][0]["resource"]
     assert "telecom" not in resource and resource["name"] == [{"text": "REDACTED"}]
     assert written.first().patients_redacted == 1
+
+
+def test_copies_are_single_plain_files_in_escaped_folders(spark, tmp_path):
+    # A made-up name with characters that folder names of partitions escape.
+    table = raw.ingest_raw_bundles(rows(spark, (key("f=1%é", "a.json"), bundle({"resourceType": "Patient", "id": "p"}), "2026-03-01T00:00:00")))
+    publish.write_redacted(table, str(tmp_path / "out"))
+    assert len([f for f in (tmp_path / "out" / "files").rglob("*") if f.is_file()]) == 1
+    (row,) = spark.read.text(str(tmp_path / "out" / "files")).collect()
+    assert (row.folder, row.file) == ("f=1%é", "a.json")
+
+
+def test_a_landing_folder_is_listed_once(spark, tmp_path, monkeypatch):
+    _put(tmp_path / "landing", "a.json", b'{"id":"1"}')
+    reader, listed = type(spark.read), []
+    load = reader.load
+    monkeypatch.setattr(reader, "load", lambda self, path, *a, **k: listed.append(path) or load(self, path, *a, **k))
+    warehouse.load_bundle_files(warehouse.Warehouse(spark, str(tmp_path / "wh")), str(tmp_path / "landing"), dt.datetime(2026, 3, 1, tzinfo=UTC))
+    assert listed == [str(tmp_path / "landing")]
