@@ -30,6 +30,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -294,9 +295,10 @@ def refresh_staging(wh: Warehouse, rebuild: bool = True) -> DataFrame:
     a full build in whatever order the rows arrived. Four tables are rebuilt from
     all resources, or merged as well without ``rebuild``; they end up the same.
     Returns (table_name, mode, rows_inserted, rows_updated) per table."""
-    reports = []
     loads, since = _new_loads(wh, "merged_loads")
-    for name, build in staging.STAGING_BUILDERS.items():
+
+    def refresh(name: str) -> tuple[str, str, int, int]:
+        build = staging.STAGING_BUILDERS[name]
         source = _resources(wh).where(F.col("resource_type") == F.lit(STAGING_SOURCE_TYPE[name]))
         current = wh.current_staging(name)
         if current is None or (rebuild and name in staging.REBUILT_TABLES):
@@ -309,7 +311,9 @@ def refresh_staging(wh: Warehouse, rebuild: bool = True) -> DataFrame:
         else:
             mode = "merge"
             inserted, updated = (0, 0) if since is None else _merge(wh, name, source.where(F.col("loaded_at") >= F.lit(since)))
-        reports.append((name, mode, inserted, updated))
+        return name, mode, inserted, updated
+
+    reports = run_together(partial(refresh, name) for name in staging.STAGING_BUILDERS)
     # Last, so that a run that broke off is made up for by the next one.
     loads.select("load").write.mode("append").parquet(wh.path("raw", "merged_loads"))
     return wh.spark.createDataFrame(reports, "table_name string, mode string, rows_inserted bigint, rows_updated bigint")
@@ -366,8 +370,7 @@ def build_star_schema(wh: Warehouse, as_of: dt.date = marts.DEFAULT_AS_OF) -> di
             enrich.immunization_costs(s["stg_immunizations"], tx),
         ),
     }
-    for name, df in inter.items():
-        wh.write(df, "intermediate", name)
+    run_together(partial(wh.write, df, "intermediate", name) for name, df in inter.items())
     i = {name: wh.read("intermediate", name) for name in inter}
     enriched = i["int_claims_enriched"]
     mart = {
@@ -382,8 +385,7 @@ def build_star_schema(wh: Warehouse, as_of: dt.date = marts.DEFAULT_AS_OF) -> di
         "fct_procedures": marts.fct_procedures(s["stg_procedures"], i["int_procedure_reasons"], enriched),
         "fct_observations": marts.fct_observations(s["stg_observations"]),
     }
-    for name, df in mart.items():
-        wh.write(df, "marts", name)
+    run_together(partial(wh.write, df, "marts", name) for name, df in mart.items())
     return {name: wh.read("marts", name) for name in mart}
 
 
@@ -394,15 +396,18 @@ def mart_tables(wh: Warehouse) -> dict[str, DataFrame]:
 def run_declared_tests(wh: Warehouse) -> DataFrame:
     """Runs the declared tests on the raw table and the marts, stores the
     failing rows of each test and returns one row per test."""
-    t = mart_tables(wh)
+    t = {name: wh.read("marts", name) for name in quality.TEST_TABLE_KEYS if name in MART_TABLES}
     t["ingest_raw_bundles"] = wh.read("raw", "fhir_bundles")
-    for table, column, kind in quality.DECLARED_TESTS:
+
+    def store_failures(table: str, column: str, kind: str) -> None:
         name = f"{kind}_{table}_{column}"
         if kind == "unique":
             failing = quality.check_unique(t[table], table, column)
         else:
             failing = quality.check_not_null(t[table], table, [column], quality.TEST_TABLE_KEYS[table])
         wh.write(failing, "tests", "failures", name)
+
+    run_together(partial(store_failures, *test) for test in quality.DECLARED_TESTS)
     results = quality.declared_tests((table, column, kind, t[table]) for table, column, kind in quality.DECLARED_TESTS)
     wh.write(results, "tests", "results")
     return wh.read("tests", "results")
