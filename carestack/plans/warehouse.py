@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from carestack.operators import enrich, history, incremental, marts, nested, quality, staging
 from carestack.plans.buckets import BucketedTable
-from carestack.session import limit_read_batches, run_together, scratch_dir
+from carestack.session import run_together, scratch_dir, suit_bundles
 from carestack.sources import files, landing, raw
 
 INTERMEDIATE_TABLES = ["int_reference_map", "int_medication_reasons", "int_procedure_reasons", "int_claims_enriched"]
@@ -102,7 +102,7 @@ class Warehouse:
     buckets: int = 16
 
     def __post_init__(self) -> None:
-        limit_read_batches(self.spark)
+        suit_bundles(self.spark)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -167,10 +167,10 @@ def ingest(wh: Warehouse, rows: DataFrame) -> DataFrame:
     nested.explode_resources(missing).write.mode("append").partitionBy("resource_type").parquet(
         wh.path("raw", "resources")
     )
-    batch.where(F.col("bundle").isNull()).select(*raw.ROW_KEY, "n_chars", "reason").write.mode("append").parquet(
+    batch.where(F.col("reason").isNotNull()).select(*raw.ROW_KEY, "n_chars", "reason").write.mode("append").parquet(
         wh.path("raw", "quarantine")
     )
-    loads = added.agg(F.min("loaded_at").alias("first_at")).where("first_at IS NOT NULL")
+    loads = batch.where(F.col("reason").isNull()).agg(F.min("loaded_at").alias("first_at")).where("first_at IS NOT NULL")
     loads.withColumn("load", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(wh.path("raw", "loads"))
     added = added.select(*raw.RAW_COLUMNS)
     added.write.mode("append").parquet(wh.path("raw", "fhir_bundles"))

@@ -1,7 +1,9 @@
 """Jobs whose memory and number of steps must not depend on the size of the input."""
 
+import pyarrow.dataset as ds
+
 from carestack.plans import queries
-from carestack.plans.warehouse import Warehouse
+from carestack.plans.warehouse import Warehouse, ingest
 from carestack.session import READ_BATCH_ROWS, checkpoint_root
 from carestack.streaming.ingest import raw_table, start_ingest
 from conftest import bundle, key, rows
@@ -38,3 +40,13 @@ def test_mart_tests_store_the_failing_rows(spark, tmp_path):
     assert len(found) == 18 and found[("ingest_raw_bundles", "unique", "file_key")] == 1
     stored = spark.read.parquet(f"{checkpoint_root(spark)}/mart-tests-*/tests/failures/unique_ingest_raw_bundles_file_key")
     assert [r.value for r in stored.collect()] == [key("p1_A_B", "1.json")]
+
+
+def test_parsed_bundles_are_stored_whole(spark, tmp_path):
+    session = spark.newSession()
+    _land(session, str(tmp_path / "landing"), *range(20))
+    wh = Warehouse(session, str(tmp_path / "wh"))
+    ingest(wh, session.read.parquet(str(tmp_path / "landing")))
+    for table, column in (("fhir_bundles", "bundle"), ("resources", "resource")):
+        files = ds.dataset(f"{wh.root}/raw/{table}", exclude_invalid_files=True)
+        assert sorted(f.name for f in files.schema.field(column).type) == ["metadata", "value"]
