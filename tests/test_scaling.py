@@ -1,8 +1,10 @@
 """Jobs whose memory and number of steps must not depend on the size of the input."""
 
+import datetime as dt
+
 import pyarrow.dataset as ds
 
-from carestack.plans import queries
+from carestack.plans import publish, queries
 from carestack.plans.warehouse import Warehouse, ingest
 from carestack.session import READ_BATCH_ROWS, checkpoint_root
 from carestack.streaming.ingest import raw_table, start_ingest
@@ -50,3 +52,19 @@ def test_parsed_bundles_are_stored_whole(spark, tmp_path):
     for table, column in (("fhir_bundles", "bundle"), ("resources", "resource")):
         files = ds.dataset(f"{wh.root}/raw/{table}", exclude_invalid_files=True)
         assert sorted(f.name for f in files.schema.field(column).type) == ["metadata", "value"]
+
+
+def test_new_folders_are_written_by_the_tasks(spark, tmp_path):
+    # Made-up folders; the first name needs escaping. Two keys differ before the last slash only.
+    first = [(key(f, n), f"{f} {n}", "2026-03-01T00:00:00") for f, n in (("p:1", "x/1.json"), ("p:1", "y/1.json"), ("p2", "1.json"))]
+    now, target = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc), str(tmp_path / "files")
+
+    def published(*items):
+        publish.publish_patient_folders(rows(spark, *items), target, str(tmp_path / "receipts"), "b", now)
+        return sorted((f.parent.name, f.read_text()) for f in (tmp_path / "files").glob("folder=*/*") if f.suffix == ".txt" and f.name[0] != ".")
+
+    assert published(*first) == [("folder=p%3A1", "p:1 x/1.json\n"), ("folder=p%3A1", "p:1 y/1.json\n"), ("folder=p2", "p2 1.json\n")]
+    # Only the tasks name files after their keys.
+    assert len(list((tmp_path / "files").glob("folder=*/bundle-*1.json-*.txt"))) == 3
+    again = published((key("p:1", "2.json"), "new", "2026-03-02T00:00:00"), (key("p3", "1.json"), "p3", "2026-03-02T00:00:00"))
+    assert again == [("folder=p%3A1", "new\n"), ("folder=p2", "p2 1.json\n"), ("folder=p3", "p3\n")]
