@@ -13,8 +13,10 @@ the result is that of a suffix array over the whole corpus, without one.
 - *Edges.* Where a key has runs that differ, passages begin or end. One run of
   each kind is read again and its windows are compared one by one. A key with
   few kinds is compared in one task. A phrase that many documents carry in
-  different surroundings gives one key very many kinds; their windows are counted
-  by their own hashes, which spread over all tasks.
+  different surroundings gives one key very many kinds. These runs get new keys from
+  longer strings, which tell the surroundings apart: most runs then are alone or
+  equal to others. The few windows left at the phrase's ends are counted by their
+  own hashes, which spread over all tasks.
 
 Windows are compared by 64-bit hashes of all their bytes.
 
@@ -26,6 +28,7 @@ table gives an empty result. What is left needn't be valid UTF-8, so it is binar
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,8 @@ from carestack.llm.tables import saved, sent_if_few, whole_text
 
 LENGTH = 200
 GRAM = 32
+# Lengths of the strings that give crowded runs new keys, one after the other.
+LONGER_GRAMS = (64, 128, 192)
 BYTES_AT_ONCE = 2_000_000
 # Runs compared one by one in a task; more runs make more tasks.
 RUNS_PER_TASK = 20_000
@@ -58,7 +63,7 @@ def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 BYTE_HASHES = joined(np.arange(1, 257, dtype=U), np.arange(257, 513, dtype=U))
 
 
-def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_hashes(data: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every start of a window in ``data``: the hash of its LENGTH bytes,
     its key and whether the string with that hash stands at its very start."""
     if len(data) < LENGTH:
@@ -69,12 +74,14 @@ def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         by_size[2 * size] = joined(h[:-size], h[size:])
     starts = len(data) - LENGTH + 1
     whole = joined(joined(by_size[128][:starts], by_size[64][128 : 128 + starts]), by_size[8][192 : 192 + starts])
-    least, size = by_size[GRAM], 1
-    while 2 * size <= LENGTH - GRAM + 1:
+    if gram not in by_size:
+        by_size[gram] = joined(by_size[128][: 128 - gram], by_size[gram - 128][128:])
+    least, size = by_size[gram], 1
+    while 2 * size <= LENGTH - gram + 1:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
-    keys = np.minimum(least[:starts], least[LENGTH - GRAM + 1 - size :][:starts])
-    return whole, keys, by_size[GRAM][:starts] == keys
+    keys = np.minimum(least[:starts], least[LENGTH - gram + 1 - size :][:starts])
+    return whole, keys, by_size[gram][:starts] == keys
 
 
 def _slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -88,36 +95,59 @@ def _slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         at = upto
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def _windows(data: np.ndarray, offsets: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """Of several texts' windows: hash, key, text number, start in the text, and
     whether the next window has its key from another place."""
-    whole, keys, leaves = window_hashes(data)
+    whole, keys, leaves = window_hashes(data, gram)
     texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(whole)]
     starts = np.arange(len(whole))
     inside = starts + LENGTH <= offsets[texts + 1]
     return whole[inside], keys[inside], texts[inside], (starts - offsets[texts])[inside], leaves[inside]
 
 
+def _runs(data: np.ndarray, offsets: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, ...]:
+    """Of several texts' runs: text number, start in the text, n (windows), key
+    and same, a hash that equal runs share."""
+    whole, keys, text, start, leaves = _windows(data, offsets, gram)
+    if not len(whole):
+        return text, start, text, keys, whole
+    first = np.flatnonzero(np.concatenate([[True], leaves[:-1] | (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])]))
+    n = np.diff(np.append(first, len(whole)))
+    # First and last window overlap, so together they are the run.
+    same = joined(joined(whole[first], whole[first + n - 1]), n.astype(U))
+    return text[first], start[first], n, keys[first], same
+
+
 def runs(texts: DataFrame) -> DataFrame:
-    """Runs of windows with one key: row, start, n (windows), key and same, a
-    hash that equal runs share."""
+    """Runs of windows with one key: row, start, n, key and same."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("row").to_numpy()
             for at, _, data, offsets in _slices(batch.column("text")):
-                whole, keys, text, start, leaves = _windows(data, offsets)
-                if not len(whole):
-                    continue
-                first = np.flatnonzero(np.concatenate([[True], leaves[:-1] | (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])]))
-                n = np.diff(np.append(first, len(whole)))
-                # First and last window overlap, so together they are the run.
-                same = joined(joined(whole[first], whole[first + n - 1]), n.astype(U))
-                yield pa.record_batch([pa.array(rows[at + text[first]]), pa.array(start[first].astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(keys[first].view(np.int64)), pa.array(same.view(np.int64))], names=["row", "start", "n", "key", "same"])
+                text, start, n, key, same = _runs(data, offsets)
+                if len(text):
+                    yield pa.record_batch([pa.array(rows[at + text]), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(same.view(np.int64))], names=["row", "start", "n", "key", "same"])
 
     return texts.mapInArrow(find, "row bigint, start int, n int, key bigint, same bigint")
 
 
+def finer_runs(pieces: DataFrame, gram: int) -> DataFrame:
+    """The runs that pieces (row, start, alone, text) fall into by keys from
+    strings of ``gram`` bytes, with their texts."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, alone = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "start", "alone"))
+            for at, _, data, offsets in _slices(batch.column("text")):
+                text, start, n, key, same = _runs(data, offsets, gram)
+                begin = offsets[text] + start
+                texts = [data[a:b].tobytes() for a, b in zip(begin, begin + n + LENGTH - 1)]
+                yield pa.record_batch([pa.array(rows[at + text]), pa.array((starts[at + text] + start).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(same.view(np.int64)), pa.array(alone[at + text]), pa.array(texts, pa.binary())], names=["row", "start", "n", "key", "same", "alone", "text"])
+
+    return pieces.select("row", "start", "alone", "text").mapInArrow(find, "row bigint, start int, n int, key bigint, same bigint, alone boolean, text binary")
+
+
 def _spans(place: np.ndarray) -> pa.RecordBatch:
     """Spans (row, start, n) of windows given by row and start, in order."""
     first = np.flatnonzero(np.concatenate([[True], (np.diff(place[:, 0]) != 0) | (np.diff(place[:, 1]) != 1)]))
@@ -152,18 +182,27 @@ def compared_together(pieces: DataFrame, tasks: int) -> DataFrame:
 
 
 def compared_apart(pieces: DataFrame, tasks: int) -> DataFrame:
-    """The same spans for keys with any number of pieces: every window is
-    counted by its hash, wherever its piece lies."""
+    """The same spans for keys with any number of pieces. Longer keys settle
+    most of them as whole runs; every window that is left is counted by its hash,
+    wherever its piece lies."""
+    pieces, settled = pieces.repartition(tasks, "row", "start"), []
+    for gram in LONGER_GRAMS:
+        found = saved(finer_runs(pieces, gram), "finer-runs")
+        kinds = saved(found.groupBy("key", "same").agg(F.count(F.lit(1)).alias("runs"), F.min(F.struct("row", "start", "alone", "text")).alias("one")), "finer-kinds")
+        equal = saved(kinds.where("runs > 1").select("key", "same"), "equal-runs")
+        settled.append(sent_if_few(found.where("alone"), equal, ["key", "same"]).select("row", "start", "n"))
+        mixed = saved(kinds.groupBy("key").count().where("count > 1").select("key"), "finer-mixed-keys")
+        pieces = sent_if_few(kinds, mixed, "key").select("one.row", "one.start", (F.col("one.alone") & (F.col("runs") == 1)).alias("alone"), "one.text")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, place in _placed(batches):
             if len(hashes):
                 yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(place[:, 0]), pa.array(place[:, 1].astype(np.int32)), pa.array(place[:, 2] == 1)], names=["hash", "row", "start", "alone"])
 
-    pieces = pieces.repartition(tasks, "row", "start").select("row", "start", "alone", "text")
     windows = saved(pieces.mapInArrow(spread, "hash bigint, row bigint, start int, alone boolean"), "edge-windows")
     again = saved(windows.groupBy("hash").count().where("count > 1").select("hash"), "edge-repeats")
-    return sent_if_few(windows.where("alone"), again, "hash").select("row", "start", F.lit(1).alias("n"))
+    left = sent_if_few(windows.where("alone"), again, "hash").select("row", "start", F.lit(1).alias("n"))
+    return reduce(DataFrame.unionByName, settled, left)
 
 
 def repeated_edges(texts: DataFrame, kinds: DataFrame) -> DataFrame:

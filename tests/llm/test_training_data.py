@@ -290,6 +290,23 @@ def test_a_phrase_in_many_surroundings_is_compared_in_many_tasks(spark, monkeypa
     assert (together[0].groupBy("key").count().agg(F.max("count")).first()[0] or 0) <= repeated_spans.KINDS_PER_KEY
 
 
+def test_few_windows_of_a_common_passage_are_counted_alone(spark, monkeypatch):
+    passage = prose(120, 41)[:400]
+    texts = [prose(60, 9000 + k) + passage + prose(60, 9500 + k) for k in range(60)]
+    stored = {}
+    save = repeated_spans.saved
+    monkeypatch.setattr(repeated_spans, "saved", lambda df, name: stored.setdefault(name, save(df, name)) if name == "edge-windows" else save(df, name))
+    monkeypatch.setattr(repeated_spans, "KINDS_PER_KEY", 5)
+    found = {r.doc.doc_id: bytes(r.kept) for r in repeated_spans.without_repeats(table(spark, texts), F.struct("doc_id")).collect()}
+    data = [t.encode() for t in texts]
+    seen = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
+    for k, b in enumerate(data):
+        gone = {i + j for i in range(len(b) - 199) if seen[b[i : i + 200]] > 1 for j in range(200)}
+        assert found[k] == bytes(x for i, x in enumerate(b) if i not in gone)
+    # At each end, only strings of 192 bytes around it can have shared keys.
+    assert stored["edge-windows"].count() <= 2 * 17 * len(texts)
+
+
 def test_quality_model_on_held_out_documents(spark):
     texts = [prose(80, k) if k % 2 else " ".join(w + "!!" for w in prose(80, k).split()).upper() for k in range(400)]
     docs = table(spark, texts).withColumn("quality", F.lit("x"))
