@@ -1,6 +1,7 @@
 """Jobs whose memory and number of steps must not depend on the size of the input."""
 
 import datetime as dt
+from pathlib import Path
 
 import pyarrow.dataset as ds
 
@@ -38,9 +39,13 @@ def test_mart_tests_store_the_failing_rows(spark, tmp_path):
     _land(spark, str(tmp_path / "fhir_bundles.parquet"), 1)
     items = [(key("p1_A_B", "1.json"), bundle({"resourceType": "Patient", "id": "1", "gender": "f"}), "2026-03-02T00:00:00")]
     rows(spark, *items).write.mode("append").parquet(str(tmp_path / "fhir_bundles.parquet"))
+    # Other runs in this session have folders beside this one's.
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    others = set(root.glob("mart-tests-*"))
     found = {(r.table_name, r.kind, r.column_name): r.failures for r in queries.mart_tests(spark, str(tmp_path)).collect()}
     assert len(found) == 18 and found[("ingest_raw_bundles", "unique", "file_key")] == 1
-    stored = spark.read.parquet(f"{checkpoint_root(spark)}/mart-tests-*/tests/failures/unique_ingest_raw_bundles_file_key")
+    (own,) = set(root.glob("mart-tests-*")) - others
+    stored = spark.read.parquet(f"{own}/tests/failures/unique_ingest_raw_bundles_file_key")
     assert [r.value for r in stored.collect()] == [key("p1_A_B", "1.json")]
 
 
