@@ -322,26 +322,34 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def _ended(lists: pa.Array, end: int) -> pa.Array:
+    """The lists, each followed by ``end``."""
+    order = np.full(2 * len(lists), len(lists))
+    order[::2] = np.arange(len(lists))
+    both = pa.concat_arrays([lists, pa.array([[end]], lists.type)]).take(pa.array(order))
+    return _joined(both, np.arange(0, len(order) + 1, 2))
+
+
+def encoded_parts(encoder: WordEncoder, texts: pa.Array, end: int | None = None) -> Iterator[pa.Array]:
+    """The ids of a batch of texts, a list each, followed by ``end`` if it is
+    given. They take more room than the texts, so they come in several parts."""
+    at, sizes = 0, np.cumsum(pc.binary_length(texts).to_numpy())
+    while at < len(texts):
+        upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BYTES_AT_ONCE, "right")))
+        part = texts.slice(at, upto - at)
+        yield encoder.encode_all(part) if end is None else _ended(encoder.encode_all(part), end)
+        at = upto
+
+
 def token_ids(text: str | Column, tokenizer_json: str, end: int | None = None) -> Column:
     """The ids of a text, followed by ``end`` if it is given."""
-    last = pa.array([[] if end is None else [end]], pa.list_(pa.int32()))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder, parts, at = word_encoder(tokenizer_json), [], 0
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy())
-        while at < len(texts):
-            upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BYTES_AT_ONCE, "right")))
-            parts.append(encoder.encode_all(texts.slice(at, upto - at)))
-            at = upto
-        ids = pa.concat_arrays([*parts, last])
-        if end is None:
-            return ids.slice(0, len(texts))
-        # Every text's ids, then the one that ends it.
-        order = np.full(2 * len(texts), len(texts))
-        order[::2] = np.arange(len(texts))
-        return _joined(ids.take(pa.array(order)), np.arange(0, len(order) + 1, 2))
-
-    return F.arrow_udf(encode, "array<int>")(whole_text(text))
+
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from encoded_parts(word_encoder(tokenizer_json), texts, end)
+
+    return encode(whole_text(text))
 
 
 @lru_cache(maxsize=1)
